@@ -154,6 +154,11 @@ WITH latest AS (
   SELECT count(DISTINCT doc_id) AS n_docs FROM corpus
 ), dfreq AS (
   SELECT term, count(*) AS doc_freq FROM counts GROUP BY term
+), tbag AS (
+  SELECT topic_id, term, count(*) AS query_count FROM (
+    SELECT topic_id, unnest(regexp_extract_all(replace(lower(title), chr(9), ' '),
+      '[\p{L}\p{Nd}_][\p{L}\p{Nd}\p{Mn}_]*|[^\p{L}\p{Nd}_\x00-\x20](?:[^\p{L}\p{Nd}_\r\n]*[^\p{L}\p{Nd}_\x00-\x20])?')) AS term
+    FROM topics) GROUP BY topic_id, term
 ), idx AS (
   SELECT c.term, c.doc_id, c.term_count, 1 + log10(c.term_count) AS tf, d.doc_freq,
          log10(1 + n.n_docs::DOUBLE / d.doc_freq) AS idf,
@@ -182,3 +187,41 @@ DUPLICATE_BASE_NAMES_SQL = CORPUS_INDEX_CTES + (
     "SELECT doc_id, count(*) AS files, list_sort(list(path)) AS paths FROM cur"
     " GROUP BY doc_id HAVING count(*) >= 2"
 )
+MATCH_QUERY_SQL = CORPUS_INDEX_CTES + f"""
+SELECT i.term, i.doc_id, i.tfidf, b.query_count FROM idx i JOIN tbag b USING (term) WHERE b.topic_id = {SAMPLE_TOPIC}
+"""
+FULL_SEARCH_RUN_SQL = CORPUS_INDEX_CTES + f"""
+, hits AS (SELECT doc_id, sum(tfidf * query_count) AS score FROM idx JOIN tbag USING (term)
+           WHERE topic_id = {SAMPLE_TOPIC} GROUP BY doc_id)
+SELECT row_number() OVER (ORDER BY round(score, 10) DESC, doc_id) AS position, doc_id, score FROM hits
+"""
+TOKENIZE_SQL = CORPUS_INDEX_CTES + """
+, norm AS (SELECT doc_id, file_id, line_no,
+    regexp_extract_all(replace(lower(line), chr(9), ' '),
+      '[\\p{L}\\p{Nd}_][\\p{L}\\p{Nd}\\p{Mn}_]*|[^\\p{L}\\p{Nd}_\\x00-\\x20](?:[^\\p{L}\\p{Nd}_\\r\\n]*[^\\p{L}\\p{Nd}_\\x00-\\x20])?') AS t
+  FROM corpus)
+SELECT doc_id, file_id, line_no, unnest(range(1, len(t) + 1)) AS position, unnest(t) AS term FROM norm
+"""
+NORMALIZE_TEXT_SQL = CORPUS_INDEX_CTES + (
+    "SELECT doc_id, file_id, line_no, replace(lower(line), chr(9), ' ') AS text FROM corpus"
+)
+POSTING_LISTS_SQL = CORPUS_INDEX_CTES + """
+SELECT term, count(*) AS doc_freq, list_sort(list({'doc_id': doc_id, 'tf': tf})) AS postings FROM idx GROUP BY term
+"""
+CORPUS_QUARANTINE_SQL = CORPUS_INDEX_CTES + """
+, all_latest AS (
+  SELECT f.path, f.file_id AS latest_id, f.deleted FROM corpus_files f JOIN latest USING (path, version)
+), tagged AS (
+  SELECT f.file_id,
+         CASE WHEN starts_with(string_split(f.path, '/')[-1], '_') OR starts_with(string_split(f.path, '/')[-1], '.') THEN 'hidden'
+              WHEN a.deleted THEN 'deleted'
+              WHEN f.file_id <> a.latest_id THEN 'superseded' END AS reason
+  FROM corpus_files f JOIN all_latest a USING (path)
+), numbered AS (
+  SELECT l.file_id, l.line_no, t.reason,
+         row_number() OVER (PARTITION BY l.file_id, l.line_no) AS copy
+  FROM file_lines l JOIN tagged t USING (file_id)
+)
+SELECT file_id, line_no, coalesce(reason, 'repeat') AS reason FROM numbered
+WHERE reason IS NOT NULL OR copy > 1
+"""
