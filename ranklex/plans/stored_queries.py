@@ -210,3 +210,18 @@ TFIDF_FROM_STORED_TF_SQL = CLASSIFIED_LINES_CTES + f"""
 SELECT part_file, line_no, term, doc_id, value * log10(1 + n_docs::DOUBLE / doc_freq) AS tfidf
 FROM v JOIN d USING (term) CROSS JOIN n
 """
+SEARCH_JOB_SQL = CLASSIFIED_LINES_CTES + r"""
+, q AS (
+  SELECT term, count(*) AS query_count FROM (
+    SELECT unnest(regexp_extract_all(replace(lower(title), chr(9), ' '),
+      '[\p{L}\p{Nd}_][\p{L}\p{Nd}\p{Mn}_]*|[^\p{L}\p{Nd}_\x00-\x20](?:[^\p{L}\p{Nd}_\r\n]*[^\p{L}\p{Nd}_\x00-\x20])?')) AS term
+    FROM topics WHERE topic_id = 301) GROUP BY term
+)
+""" + f"""
+SELECT doc_id, sum(value * query_count) AS score FROM c JOIN q USING (term)
+WHERE run_name = '{TFIDF_RUN}' AND reason IS NULL GROUP BY doc_id
+"""
+RANK_JOB_SQL = CLASSIFIED_LINES_CTES + f"""
+SELECT row_number() OVER (ORDER BY value DESC, doc_id) AS position, doc_id, value AS score
+FROM c WHERE run_name = '{HITS_RUN}' AND reason IS NULL
+"""
