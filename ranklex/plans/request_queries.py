@@ -19,6 +19,7 @@ from ranklex.functions.text import term_form, terms
 from ranklex.operators import ranking, weights
 from ranklex.plans.corpus_queries import corpus, counts_of, index_of
 from ranklex.sources.tables import load
+from ranklex.sources.workspace import checkpoint
 
 POPULAR_QUERIES = 100
 # Relative standard deviation of the distinct-count sketches.
@@ -26,8 +27,12 @@ SKETCH_RSD = 0.005
 
 
 def requests(search_requests: DataFrame) -> DataFrame:
-    """One row per request_id (copies of a request are identical rows)."""
-    return search_requests.dropDuplicates(["request_id"])
+    """One row per request_id.
+
+    A request logged twice has identical rows, so ``distinct`` removes the
+    copy; it plans as a hash aggregate rather than a sort.
+    """
+    return search_requests.distinct()
 
 
 def with_form(reqs: DataFrame) -> DataFrame:
@@ -52,28 +57,61 @@ def form_terms(forms: DataFrame) -> DataFrame:
     )
 
 
-def form_hits(index: DataFrame, forms: DataFrame) -> DataFrame:
-    """(form, doc_id, score) for every distinct form against the index."""
-    matches = form_terms(forms).join(index.select("term", "doc_id", "tfidf"), "term")
-    return matches.groupBy("form", "doc_id").agg(F.sum(F.col("tfidf") * F.col("query_count")).alias("score"))
+def form_key(form: str = "form"):
+    """An exact string key for a form: its terms joined by LF.
+
+    No term contains a line break, so distinct forms get distinct keys;
+    a string hashes and sorts much faster than an array.
+    """
+    return F.array_join(F.col(form), "\n")
+
+
+def numbered_forms(reqs: DataFrame) -> DataFrame:
+    """Distinct non-empty forms with a numeric ``form_id`` and their largest k.
+
+    Materialized in the checkpoint directory, so the ids are assigned once
+    and every later use sees the same numbering.
+    """
+    forms = (
+        reqs.where(F.size("form") > 0)
+        .groupBy(form_key().alias("form_key"))
+        .agg(F.max("k").alias("form_k"))
+        .withColumn("form_id", F.monotonically_increasing_id())
+    )
+    return checkpoint(forms)
+
+
+def numbered_form_terms(forms: DataFrame) -> DataFrame:
+    """(form_id, form_k, term, query_count) from :func:`numbered_forms`."""
+    return (
+        forms.select("form_id", "form_k", F.explode(F.split("form_key", "\n", -1)).alias("term"))
+        .groupBy("form_id", "form_k", "term")
+        .agg(F.count("*").alias("query_count"))
+    )
 
 
 def answer_requests(index: DataFrame, reqs: DataFrame) -> DataFrame:
     """(request_id, position, doc_id, score): each request's top k hits.
 
-    Scored once per distinct form with that form's largest k, cut to the
+    Scored once per distinct form with that form's largest k and cut to the
     first max-k hits per form (a literal bound, so Spark limits each form
     inside every task before the shuffle), then joined back to requests.
+    The heavy aggregate is keyed on (numeric form id, doc_id).
     """
     reqs = with_form(reqs).select("request_id", "k", "form")
-    forms = reqs.groupBy("form").agg(F.max("k").alias("form_k"))
-    max_k = reqs.agg(F.max("k")).first()[0]
+    forms = numbered_forms(reqs)
+    max_k = forms.agg(F.max("form_k")).first()[0]
     if max_k is None:
         return reqs.sparkSession.createDataFrame([], "request_id bigint, position bigint, doc_id string, score double")
-    hits = form_hits(index, forms.select("form")).join(forms, "form")
-    best = ranking.top_k_per_group(hits, ["form"], "form_k", max_k=int(max_k))
+    matches = numbered_form_terms(forms).join(index.select("term", "doc_id", "tfidf"), "term")
+    hits = matches.groupBy("form_id", "form_k", "doc_id").agg(
+        F.sum(F.col("tfidf") * F.col("query_count")).alias("score")
+    )
+    best = ranking.top_k_per_group(hits, ["form_id"], "form_k", max_k=int(max_k))
+    keyed = reqs.where(F.size("form") > 0).select("request_id", "k", form_key().alias("form_key"))
     return (
-        reqs.join(best, "form")
+        keyed.join(forms.select("form_key", "form_id"), "form_key")
+        .join(best, "form_id")
         .where(F.col("position") <= F.col("k"))
         .select("request_id", "position", "doc_id", "score")
     )

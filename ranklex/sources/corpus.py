@@ -74,9 +74,11 @@ def current_files(corpus_files: DataFrame, as_of=None) -> DataFrame:
 def distinct_lines(file_lines: DataFrame) -> DataFrame:
     """One row per (file_id, line_no): repeated deliveries are identical copies.
 
-    The shuffle is keyed on both columns, so a huge file spreads evenly.
+    Because copies are identical rows, a plain ``distinct`` removes them: it
+    plans as a hash aggregate (no sort, no string buffers), and its shuffle
+    is keyed on the whole row, so a huge file spreads evenly.
     """
-    return file_lines.dropDuplicates(["file_id", "line_no"])
+    return file_lines.select("file_id", "line_no", "line").distinct()
 
 
 def read_corpus(corpus_files: DataFrame, file_lines: DataFrame, as_of=None) -> DataFrame:
