@@ -15,7 +15,7 @@ from ranklex.operators import ranking, retrieval, weights
 from ranklex.plans import jobs
 from ranklex.sources import corpus as corpus_src
 from ranklex.sources.tables import load
-from ranklex.sources.workspace import work_dir
+from ranklex.sources.workspace import checkpoint, work_dir
 
 # The topic whose title serves as the sample free-text query.
 SAMPLE_TOPIC = 301
@@ -31,9 +31,28 @@ def counts_of(corp: DataFrame) -> DataFrame:
     return weights.count_terms(corp)
 
 
-def index_of(corp: DataFrame) -> DataFrame:
-    """Full index (term, doc_id, term_count, tf, doc_freq, idf, tfidf) of a corpus."""
-    return weights.weigh(counts_of(corp), weights.n_docs_column(corp))
+def n_docs(spark: SparkSession, tables_dir: str, as_of=None, files: DataFrame | None = None):
+    """N as a scalar-subquery column, from the file listing alone."""
+    files = files if files is not None else load(spark, tables_dir, "corpus_files")
+    return weights.n_docs_column(corpus_src.documents(files, as_of))
+
+
+def index_of(corp: DataFrame, n=None) -> DataFrame:
+    """Full index (term, doc_id, term_count, tf, doc_freq, idf, tfidf) of a corpus.
+
+    The per-document counts are materialized once in the checkpoint
+    directory: the weighting join and the document frequencies both read
+    them, so the corpus is scanned, deduplicated and tokenized once.
+    """
+    counts = checkpoint(counts_of(corp))
+    return weights.weigh(counts, n if n is not None else weights.n_docs_column(corp))
+
+
+def corpus_index(spark: SparkSession, tables_dir: str, as_of=None, files: DataFrame | None = None) -> DataFrame:
+    """The full index of the corpus of a table folder (optionally as of a moment)."""
+    files = files if files is not None else load(spark, tables_dir, "corpus_files")
+    corp = corpus_src.read_corpus(files, load(spark, tables_dir, "file_lines"), as_of)
+    return index_of(corp, n_docs(spark, tables_dir, as_of, files))
 
 
 def topic_title(spark: SparkSession, tables_dir: str, topic_id: int = SAMPLE_TOPIC) -> str | None:
@@ -72,7 +91,7 @@ def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def collection_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """N: distinct documents of the corpus, empty ones included."""
-    return weights.collection_size(corpus(spark, tables_dir))
+    return weights.collection_size(corpus_src.documents(load(spark, tables_dir, "corpus_files")))
 
 
 def document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,7 +100,7 @@ def document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def inverse_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = corpus(spark, tables_dir)
-    return weights.inverse_document_frequency(counts_of(c), weights.n_docs_column(c))
+    return weights.inverse_document_frequency(counts_of(c), n_docs(spark, tables_dir))
 
 
 def posting_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,12 +109,12 @@ def posting_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vocabulary_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = corpus(spark, tables_dir)
-    return weights.vocabulary(counts_of(c), weights.n_docs_column(c))
+    return weights.vocabulary(counts_of(c), n_docs(spark, tables_dir))
 
 
 def match_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Index entries matching the sample topic's title, with query counts."""
-    idx = index_of(corpus(spark, tables_dir))
+    idx = corpus_index(spark, tables_dir)
     return retrieval.match_query(idx, topic_title(spark, tables_dir))
 
 

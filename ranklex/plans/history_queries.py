@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranklex.operators import weights
-from ranklex.plans.corpus_queries import corpus, counts_of, index_of
+from ranklex.plans.corpus_queries import corpus, corpus_index, counts_of, index_of, n_docs
 from ranklex.sources import corpus as corpus_src
 from ranklex.sources.tables import load
 from ranklex.sources.workspace import work_dir
@@ -25,15 +25,15 @@ UPDATE_FROM = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 
 def index_as_of(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """The index as it stood at ``as_of``."""
-    return index_of(corpus(spark, tables_dir, as_of)).select("term", "doc_id", "tfidf")
+    return corpus_index(spark, tables_dir, as_of).select("term", "doc_id", "tfidf")
 
 
 def idf_drift(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Per term: doc_freq and idf at ``as_of`` and now (0 / NULL where absent)."""
     before_c = corpus(spark, tables_dir, as_of)
     after_c = corpus(spark, tables_dir)
-    before = weights.inverse_document_frequency(counts_of(before_c), weights.n_docs_column(before_c))
-    after = weights.inverse_document_frequency(counts_of(after_c), weights.n_docs_column(after_c))
+    before = weights.inverse_document_frequency(counts_of(before_c), n_docs(spark, tables_dir, as_of))
+    after = weights.inverse_document_frequency(counts_of(after_c), n_docs(spark, tables_dir))
     both = before.select("term", F.col("doc_freq").alias("b_df"), F.col("idf").alias("idf_before")).join(
         after.select("term", F.col("doc_freq").alias("a_df"), F.col("idf").alias("idf_after")), "term", "full_outer"
     )
@@ -46,6 +46,19 @@ def idf_drift(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF)
     )
 
 
+def _utc(moment: dt.datetime) -> dt.datetime:
+    return moment.replace(tzinfo=dt.timezone.utc) if moment.tzinfo is None else moment
+
+
+def _micros(moment: dt.datetime) -> int:
+    delta = _utc(moment) - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    return delta // dt.timedelta(microseconds=1)
+
+
+def _from_micros(us: int) -> dt.datetime:
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=us)
+
+
 class IncrementalIndex:
     """An index kept current by applying file versions written after a start.
 
@@ -77,10 +90,10 @@ class IncrementalIndex:
             rows = self.spark.read.parquet(self._log_path()).collect()
         except Exception:
             return []
-        return sorted((r["generation"], r["applied_until"]) for r in rows)
+        return sorted((r["generation"], _from_micros(r["applied_until_us"])) for r in rows)
 
     def _record(self, generation: int, until: dt.datetime) -> None:
-        row = self.spark.createDataFrame([(generation, until)], "generation int, applied_until timestamp")
+        row = self.spark.createDataFrame([(generation, _micros(until))], "generation int, applied_until_us bigint")
         row.write.mode("append").parquet(self._log_path())
 
     def _table(self, generation: int, name: str) -> str:
@@ -110,8 +123,10 @@ class IncrementalIndex:
     def apply(self, until: dt.datetime | None = None) -> None:
         """Merge every version written after the last applied moment, up to ``until``."""
         generation, applied = self.current()
-        if until is not None and until <= applied:
-            return
+        if until is not None:
+            until = _utc(until)
+            if until <= applied:
+                return
         changed = self.corpus_files.where(F.col("modified_at") > F.lit(applied))
         if until is not None:
             changed = changed.where(F.col("modified_at") <= F.lit(until))
@@ -122,7 +137,8 @@ class IncrementalIndex:
         documents = old_docs.join(affected, "doc_id", "left_anti").unionByName(now.select("doc_id").distinct())
         counts = old_counts.join(affected, "doc_id", "left_anti").unionByName(counts_of(now))
         if until is None:
-            until = changed.agg(F.max("modified_at")).first()[0] or applied
+            latest = changed.agg(F.max(F.unix_micros("modified_at"))).first()[0]
+            until = _from_micros(latest) if latest is not None else applied
         self._write_generation(generation + 1, documents, counts)
         self._record(generation + 1, until)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ranklex.functions.text import term_form, terms
 from ranklex.operators import ranking, weights
-from ranklex.plans.corpus_queries import corpus, counts_of, index_of
+from ranklex.plans.corpus_queries import corpus, corpus_index, counts_of, index_of, n_docs
 from ranklex.sources.tables import load
 from ranklex.sources.workspace import checkpoint
 
@@ -136,7 +136,7 @@ def tokenize_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def batch_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top k hits of every logged request from the corpus index."""
-    index = index_of(corpus(spark, tables_dir))
+    index = corpus_index(spark, tables_dir)
     return answer_requests(index, requests(load(spark, tables_dir, "search_requests")))
 
 
@@ -186,7 +186,7 @@ def popular_queries(spark: SparkSession, tables_dir: str, k: int = POPULAR_QUERI
 def query_term_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per searched term: requests using it, its doc_freq and idf in the corpus."""
     c = corpus(spark, tables_dir)
-    n = weights.n_docs_column(c)
+    n = n_docs(spark, tables_dir)
     df = weights.document_frequency(counts_of(c))
     used = tokenize_queries(spark, tables_dir).groupBy("term").agg(F.count("*").alias("requests"))
     return used.join(df, "term", "left").select(

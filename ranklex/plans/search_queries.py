@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ranklex.functions.text import terms
 from ranklex.operators import index_store, ranking, retrieval, weights
-from ranklex.plans.corpus_queries import corpus, counts_of, index_of, topic_title
+from ranklex.plans.corpus_queries import corpus, corpus_index, counts_of, index_of, n_docs, topic_title
 from ranklex.sources import corpus as corpus_src
 from ranklex.sources.tables import load
 from ranklex.sources.workspace import work_dir
@@ -30,7 +30,7 @@ FEEDBACK_DEPTH = 100
 def build_index(spark: SparkSession, tables_dir: str, mode: str = "errorifexists", path: str | None = None) -> DataFrame:
     """Build the corpus index once and store it; return the stored table."""
     path = path or work_dir(spark, "index")
-    index_store.write_index(index_of(corpus(spark, tables_dir)), path, mode)
+    index_store.write_index(corpus_index(spark, tables_dir), path, mode)
     return index_store.read_index(spark, path)
 
 
@@ -57,13 +57,13 @@ def top_terms(index: DataFrame, k: int = TOP_TERMS_PER_DOC, doc_col: str = "doc_
 
 
 def top_terms_per_doc(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return top_terms(index_of(corpus(spark, tables_dir)))
+    return top_terms(corpus_index(spark, tables_dir))
 
 
 def stopword_candidates(spark: SparkSession, tables_dir: str, share: float = STOPWORD_SHARE) -> DataFrame:
     """Terms held by at least ``share`` of all documents."""
     c = corpus(spark, tables_dir)
-    n = weights.n_docs_column(c)
+    n = n_docs(spark, tables_dir)
     idf = weights.inverse_document_frequency(counts_of(c), n)
     return idf.where(F.col("doc_freq") >= F.lit(share) * n).select(
         "term", "doc_freq", (F.col("doc_freq") / n).alias("share"), "idf"
@@ -73,7 +73,7 @@ def stopword_candidates(spark: SparkSession, tables_dir: str, share: float = STO
 def posting_skew_report(spark: SparkSession, tables_dir: str, k: int = SKEW_REPORT_TERMS) -> DataFrame:
     """The k longest posting lists and their share of all index entries."""
     c = corpus(spark, tables_dir)
-    vocab = weights.vocabulary(counts_of(c), weights.n_docs_column(c))
+    vocab = weights.vocabulary(counts_of(c), n_docs(spark, tables_dir))
     entries = vocab.agg(F.sum("doc_freq")).scalar()
     order = [F.col("doc_freq").desc(), F.col("term").asc()]
     top = vocab.orderBy(*order).limit(k)
@@ -92,7 +92,7 @@ def document_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     shape = c.groupBy("doc_id").agg(
         F.countDistinct("file_id").alias("files"), F.count("line_no").alias("lines")
     )
-    idx = index_of(c)
+    idx = index_of(c, n_docs(spark, tables_dir))
     sizes = idx.groupBy("doc_id").agg(
         F.sum("term_count").alias("tokens"),
         F.count("*").alias("distinct_terms"),
@@ -114,8 +114,7 @@ def folder_index(spark: SparkSession, tables_dir: str, prefix: str = FOLDER_PREF
     The path filter is a plain prefix match pushed into the scan.
     """
     files = load(spark, tables_dir, "corpus_files").where(F.col("path").startswith(prefix))
-    c = corpus_src.read_corpus(files, load(spark, tables_dir, "file_lines"))
-    return index_of(c).select("term", "doc_id", "tfidf")
+    return corpus_index(spark, tables_dir, files=files).select("term", "doc_id", "tfidf")
 
 
 def more_like(index: DataFrame, doc_id: str, k_terms: int = TOP_TERMS_PER_DOC, depth: int = MORE_LIKE_THIS_HITS) -> DataFrame:
@@ -132,7 +131,7 @@ def more_like(index: DataFrame, doc_id: str, k_terms: int = TOP_TERMS_PER_DOC, d
 
 
 def more_like_this(spark: SparkSession, tables_dir: str, doc_id: str = MORE_LIKE_THIS_DOC) -> DataFrame:
-    return more_like(index_of(corpus(spark, tables_dir)), doc_id)
+    return more_like(corpus_index(spark, tables_dir), doc_id)
 
 
 def topic_bags(topics: DataFrame) -> DataFrame:
@@ -153,7 +152,7 @@ def runs_for_bags(index: DataFrame, bags: DataFrame, key: str, depth: int) -> Da
 
 def topic_runs(spark: SparkSession, tables_dir: str, depth: int = TOPIC_RUN_DEPTH) -> DataFrame:
     """A ranked run of the top ``depth`` documents for every topic's title."""
-    index = index_of(corpus(spark, tables_dir))
+    index = corpus_index(spark, tables_dir)
     return runs_for_bags(index, topic_bags(load(spark, tables_dir, "topics")), "topic_id", depth)
 
 

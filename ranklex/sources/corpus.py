@@ -71,6 +71,15 @@ def current_files(corpus_files: DataFrame, as_of=None) -> DataFrame:
     )
 
 
+def documents(corpus_files: DataFrame, as_of=None) -> DataFrame:
+    """(doc_id) of every document of the corpus, empty ones included.
+
+    Every current file is a document, with lines or without, so the
+    documents follow from the file listing alone: N never needs the lines.
+    """
+    return current_files(corpus_files, as_of).select("doc_id").distinct()
+
+
 def distinct_lines(file_lines: DataFrame) -> DataFrame:
     """One row per (file_id, line_no): repeated deliveries are identical copies.
 
