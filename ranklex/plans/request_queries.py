@@ -48,15 +48,6 @@ def request_terms(reqs: DataFrame) -> DataFrame:
     )
 
 
-def form_terms(forms: DataFrame) -> DataFrame:
-    """(form, term, query_count) for a table of distinct forms."""
-    return (
-        forms.select("form", F.explode("form").alias("term"))
-        .groupBy("form", "term")
-        .agg(F.count("*").alias("query_count"))
-    )
-
-
 def form_key(form: str = "form"):
     """An exact string key for a form: its terms joined by LF.
 
@@ -118,12 +109,16 @@ def answer_requests(index: DataFrame, reqs: DataFrame) -> DataFrame:
 
 
 def form_stats(index_terms: DataFrame, forms: DataFrame) -> DataFrame:
-    """(form, known_terms, hits) for distinct forms; ``index_terms`` is (term, doc_id)."""
-    ft = form_terms(forms).select("form", "term")
+    """(form_id, known_terms, hits) for numbered forms; ``index_terms`` is (term, doc_id).
+
+    known_terms counts the form's distinct terms present in the index; hits
+    counts the distinct documents holding any of them.
+    """
+    ft = numbered_form_terms(forms).select("form_id", "term")
     vocab = index_terms.select("term").distinct()
-    known = ft.join(vocab, "term").groupBy("form").agg(F.count("*").alias("known_terms"))
-    hits = ft.join(index_terms, "term").groupBy("form").agg(F.countDistinct("doc_id").alias("hits"))
-    return known.join(hits, "form", "left")
+    known = ft.join(vocab, "term").groupBy("form_id").agg(F.count("*").alias("known_terms"))
+    hits = ft.join(index_terms, "term").groupBy("form_id").agg(F.countDistinct("doc_id").alias("hits"))
+    return known.join(hits, "form_id", "left")
 
 
 # ------------------------------------------------------------------ jobs
@@ -142,10 +137,12 @@ def batch_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def request_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per request: query terms, terms the index knows, documents hit."""
-    reqs = with_form(requests(load(spark, tables_dir, "search_requests")))
+    reqs = with_form(requests(load(spark, tables_dir, "search_requests"))).withColumn("k", F.lit(0))
+    forms = numbered_forms(reqs)
     counts = counts_of(corpus(spark, tables_dir)).select("term", "doc_id")
-    stats = form_stats(counts, reqs.select("form").distinct())
-    return reqs.join(stats, "form", "left").select(
+    stats = form_stats(counts, forms).join(forms.select("form_key", "form_id"), "form_id")
+    keyed = reqs.withColumn("form_key", form_key())
+    return keyed.join(stats, "form_key", "left").select(
         "request_id",
         F.size("form").cast("bigint").alias("query_terms"),
         F.coalesce("known_terms", F.lit(0)).cast("bigint").alias("known_terms"),
@@ -155,11 +152,17 @@ def request_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def zero_hit_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forms of queries that find nothing: requests, sessions, first seen."""
-    reqs = with_form(requests(load(spark, tables_dir, "search_requests")))
+    reqs = with_form(requests(load(spark, tables_dir, "search_requests"))).withColumn("form_key", form_key())
     vocab = counts_of(corpus(spark, tables_dir)).select("term").distinct()
-    known_forms = form_terms(reqs.select("form").distinct()).join(vocab, "term").select("form").distinct()
+    forms = reqs.select("form_key").distinct()
+    known_forms = (
+        forms.select("form_key", F.explode(F.split("form_key", "\n", -1)).alias("term"))
+        .join(vocab, "term", "left_semi")
+        .select("form_key")
+        .distinct()
+    )
     return (
-        reqs.join(known_forms, "form", "left_anti")
+        reqs.join(known_forms, "form_key", "left_anti")
         .groupBy(F.col("form").alias("terms"))
         .agg(
             F.count("*").alias("requests"),
