@@ -131,14 +131,21 @@ def term_frequency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.term_frequency_job(corpus(spark, tables_dir), out)
 
 
+def document_count(spark: SparkSession, tables_dir: str) -> int:
+    """N from the file listing (every current file is a document)."""
+    return corpus_src.documents(load(spark, tables_dir, "corpus_files")).count()
+
+
 def tfidf_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_dir(spark, "tfidf")
-    return jobs.tfidf_index_job(corpus(spark, tables_dir), f"{root}/index", f"{root}/tf")
+    n = document_count(spark, tables_dir)
+    return jobs.tfidf_index_job(corpus(spark, tables_dir), f"{root}/index", f"{root}/tf", n_docs=n)
 
 
 def full_search_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_dir(spark, "full_run")
-    return jobs.full_search_run(corpus(spark, tables_dir), topic_title(spark, tables_dir), root)
+    n = document_count(spark, tables_dir)
+    return jobs.full_search_run(corpus(spark, tables_dir), topic_title(spark, tables_dir), root, n_docs=n)
 
 
 # ------------------------------------------------ reference SQL (DuckDB)
