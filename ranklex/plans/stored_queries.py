@@ -142,6 +142,41 @@ def rank_job(spark: SparkSession, tables_dir: str, run: str = HITS_RUN) -> DataF
     return ranked.select("position", "doc_id", "score")
 
 
+ADHOC_HITS_RUN = "adhoc_2026_03_hits"
+
+
+def best_hits(hits: DataFrame) -> DataFrame:
+    """(doc_id, score, rank): each document's best score in a hits run, ranked."""
+    best = hits.groupBy("doc_id").agg(F.max("score").alias("score"))
+    return ranking.rank_all(best, position_col="rank")
+
+
+def hits_diff(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Documents of either run with their best score and rank in each.
+
+    change: ``added`` (new run only), ``removed`` (old run only), ``moved``
+    (rank differs) or ``same``.
+    """
+    o = best_hits(old).select("doc_id", F.col("score").alias("old_score"), F.col("rank").alias("old_rank"))
+    n = best_hits(new).select("doc_id", F.col("score").alias("new_score"), F.col("rank").alias("new_rank"))
+    both = o.join(n, "doc_id", "full_outer")
+    change = (
+        F.when(F.col("old_rank").isNull(), "added")
+        .when(F.col("new_rank").isNull(), "removed")
+        .when(F.col("old_rank") != F.col("new_rank"), "moved")
+        .otherwise("same")
+    )
+    return both.select("doc_id", "old_score", "new_score", "old_rank", "new_rank", change.alias("change"))
+
+
+def stored_hits_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the nightly hits run and the later ad-hoc hits run differ per document."""
+    return hits_diff(
+        hits_of(spark, tables_dir, HITS_RUN).select("doc_id", "score"),
+        hits_of(spark, tables_dir, ADHOC_HITS_RUN).select("doc_id", "score"),
+    )
+
+
 # ------------------------------------------------ reference SQL (DuckDB)
 # CLASSIFIED_LINES_CTES restates the line rules: ``c`` has every stored line
 # with its parsed term, doc_id, value and reason (NULL when valid).
@@ -225,3 +260,13 @@ RANK_JOB_SQL = CLASSIFIED_LINES_CTES + f"""
 SELECT row_number() OVER (ORDER BY value DESC, doc_id) AS position, doc_id, value AS score
 FROM c WHERE run_name = '{HITS_RUN}' AND reason IS NULL
 """
+STORED_HITS_DIFF_SQL = CLASSIFIED_LINES_CTES + f"""
+, o AS (SELECT doc_id, max(value) AS old_score FROM c WHERE run_name = '{HITS_RUN}' AND reason IS NULL GROUP BY doc_id)
+, n AS (SELECT doc_id, max(value) AS new_score FROM c WHERE run_name = '{ADHOC_HITS_RUN}' AND reason IS NULL GROUP BY doc_id)
+, ro AS (SELECT *, row_number() OVER (ORDER BY old_score DESC, doc_id) AS old_rank FROM o)
+, rn AS (SELECT *, row_number() OVER (ORDER BY new_score DESC, doc_id) AS new_rank FROM n)
+SELECT coalesce(ro.doc_id, rn.doc_id) AS doc_id, old_score, new_score, old_rank, new_rank,
+       CASE WHEN old_rank IS NULL THEN 'added' WHEN new_rank IS NULL THEN 'removed'
+            WHEN old_rank <> new_rank THEN 'moved' ELSE 'same' END AS change
+FROM ro FULL OUTER JOIN rn ON ro.doc_id = rn.doc_id
+"""
