@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranklex.operators import weights
-from ranklex.plans.corpus_queries import corpus, corpus_index, counts_of, index_of, n_docs
+from ranklex.plans.corpus_queries import CORPUS_INDEX_CTES, corpus, corpus_index, counts_of, index_of, n_docs
 from ranklex.sources import corpus as corpus_src
 from ranklex.sources.tables import load
 from ranklex.sources.workspace import work_dir
@@ -188,7 +188,6 @@ def conversation_corpus_index(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # ------------------------------------------------ reference SQL (DuckDB)
 
-from ranklex.plans.corpus_queries import CORPUS_INDEX_CTES  # noqa: E402
 
 
 def _as_of_ctes(moment: dt.datetime) -> str:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ranklex.functions.text import term_form, terms
 from ranklex.operators import ranking, weights
-from ranklex.plans.corpus_queries import corpus, corpus_index, counts_of, index_of, n_docs
+from ranklex.plans.corpus_queries import CORPUS_INDEX_CTES, corpus, corpus_index, counts_of, index_of, n_docs
 from ranklex.sources.tables import load
 from ranklex.sources.workspace import checkpoint
 
@@ -277,7 +277,6 @@ def approx_distinct_queries(spark: SparkSession, tables_dir: str, rsd: float = S
 
 # ------------------------------------------------ reference SQL (DuckDB)
 
-from ranklex.plans.corpus_queries import CORPUS_INDEX_CTES  # noqa: E402
 
 REQUEST_FORMS_CTES = CORPUS_INDEX_CTES + r"""
 , req AS (SELECT DISTINCT * FROM search_requests)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ranklex.functions.text import terms
 from ranklex.operators import index_store, ranking, retrieval, weights
-from ranklex.plans.corpus_queries import corpus, corpus_index, counts_of, index_of, n_docs, topic_title
+from ranklex.plans.corpus_queries import CORPUS_INDEX_CTES, SAMPLE_TOPIC, corpus, corpus_index, counts_of, index_of, n_docs, topic_title
 from ranklex.sources import corpus as corpus_src
 from ranklex.sources.tables import load
 from ranklex.sources.workspace import work_dir
@@ -205,7 +205,6 @@ def pseudo_relevance_feedback(spark: SparkSession, tables_dir: str) -> DataFrame
 # Restatements over the same tables, selecting from the CTEs of
 # ranklex.plans.corpus_queries.CORPUS_INDEX_CTES.
 
-from ranklex.plans.corpus_queries import CORPUS_INDEX_CTES, SAMPLE_TOPIC  # noqa: E402
 
 BUILD_INDEX_SQL = CORPUS_INDEX_CTES + "SELECT term, doc_id, term_count, tf, doc_freq, idf, tfidf FROM idx"
 INDEXED_SEARCH_SQL = CORPUS_INDEX_CTES + f"""

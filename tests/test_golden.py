@@ -11,9 +11,9 @@ from ranklex.sources import stored
 from ranklex.sources.folders import read_text_corpus
 
 GOLDEN = {
-    "a.txt": "Hadoop is yellow\nHadoop",
-    "b.txt": "yellow\telephant",
-    "c.txt": "Alice ran a Caucus-Race.",
+    "a.txt": "Zorp is teal\nZorp",
+    "b.txt": "teal\telephant",
+    "c.txt": "Mira ran a Quill-Race.",
     "d.txt": "well-known",
     "e.txt": "",
 }
@@ -21,15 +21,15 @@ L2 = math.log10(1 + 5 / 2)  # a term in 2 of 5 documents
 L1 = math.log10(1 + 5 / 1)  # a term in 1 of 5 documents
 INDEX = {
     ("-", "c.txt"): L2, ("-", "d.txt"): L2, (".", "c.txt"): L1, ("a", "c.txt"): L1,
-    ("alice", "c.txt"): L1, ("caucus", "c.txt"): L1, ("elephant", "b.txt"): L1,
-    ("hadoop", "a.txt"): (1 + math.log10(2)) * L1, ("is", "a.txt"): L1, ("known", "d.txt"): L1,
+    ("mira", "c.txt"): L1, ("quill", "c.txt"): L1, ("elephant", "b.txt"): L1,
+    ("zorp", "a.txt"): (1 + math.log10(2)) * L1, ("is", "a.txt"): L1, ("known", "d.txt"): L1,
     ("race", "c.txt"): L1, ("ran", "c.txt"): L1, ("well", "d.txt"): L1,
-    ("yellow", "a.txt"): L2, ("yellow", "b.txt"): L2,
+    ("teal", "a.txt"): L2, ("teal", "b.txt"): L2,
 }
 RANKINGS = {
-    "hadoop yellow hadoop": [("a.txt", 2.568864), ("b.txt", 0.544068)],
-    "Caucus-Race Alice Love Crocodile": [("c.txt", 2.878522), ("d.txt", 0.544068)],
-    "YELLOW": [("a.txt", 0.544068), ("b.txt", 0.544068)],
+    "zorp teal zorp": [("a.txt", 2.568864), ("b.txt", 0.544068)],
+    "Quill-Race Mira Love Crocodile": [("c.txt", 2.878522), ("d.txt", 0.544068)],
+    "TEAL": [("a.txt", 0.544068), ("b.txt", 0.544068)],
     "crocodile": [],
     "": [],
 }
@@ -76,11 +76,11 @@ def test_index_lines_format(spark, golden_index):
 def test_counts_and_tf(spark, golden):
     counts = jobs.run_doc_word_count(spark, [str(golden / "input")], str(golden / "counts")).collect()
     by_key = {(r["term"], r["doc_id"]): r["term_count"] for r in counts}
-    assert by_key[("hadoop", "a.txt")] == 2
+    assert by_key[("zorp", "a.txt")] == 2
     assert sum(by_key.values()) == 16
     tf = jobs.run_term_frequency(spark, [str(golden / "input")], str(golden / "tf_only")).collect()
     tf_by_key = {(r["term"], r["doc_id"]): r["tf"] for r in tf}
-    assert tf_by_key[("hadoop", "a.txt")] == 1 + math.log10(2)
+    assert tf_by_key[("zorp", "a.txt")] == 1 + math.log10(2)
     assert set(tf_by_key) == set(by_key)
 
 

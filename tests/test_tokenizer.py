@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from ranklex.functions.text import normalized, term_form, terms
 
 CASES = [
-    ("Caucus-Race Alice Love Crocodile", ["caucus", "-", "race", "alice", "love", "crocodile"]),
-    ("hadoop yellow hadoop", ["hadoop", "yellow", "hadoop"]),
+    ("Quill-Race Mira Love Crocodile", ["quill", "-", "race", "mira", "love", "crocodile"]),
+    ("zorp teal zorp", ["zorp", "teal", "zorp"]),
     ("Don't stop", ["don", "'", "t", "stop"]),
     ("pi=3.14", ["pi", "=", "3", ".", "14"]),
     ("snake_case x2", ["snake_case", "x2"]),
