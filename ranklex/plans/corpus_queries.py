@@ -95,19 +95,23 @@ def collection_size(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of documents holding each corpus term."""
     return weights.document_frequency(counts_of(corpus(spark, tables_dir)))
 
 
 def inverse_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each term's document frequency and smoothed rarity weight log10(1 + N / doc_freq)."""
     c = corpus(spark, tables_dir)
     return weights.inverse_document_frequency(counts_of(c), n_docs(spark, tables_dir))
 
 
 def posting_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inverted lists: each term with its documents and their term frequencies, by document."""
     return weights.posting_lists(counts_of(corpus(spark, tables_dir)))
 
 
 def vocabulary_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each term's total occurrences, document frequency and idf."""
     c = corpus(spark, tables_dir)
     return weights.vocabulary(counts_of(c), n_docs(spark, tables_dir))
 
@@ -122,11 +126,13 @@ def match_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def doc_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Term occurrences per document, stored as term&#&#&doc<TAB>count lines."""
     out = work_dir(spark, "counts")
     return jobs.doc_word_count_job(corpus(spark, tables_dir), out)
 
 
 def term_frequency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-scaled term frequencies per document, stored as lines (an existing folder is replaced)."""
     out = work_dir(spark, "tf")
     return jobs.term_frequency_job(corpus(spark, tables_dir), out)
 
@@ -137,12 +143,14 @@ def document_count(spark: SparkSession, tables_dir: str) -> int:
 
 
 def tfidf_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The TF-IDF weight of every term in every document, via a stored TF folder."""
     root = work_dir(spark, "tfidf")
     n = document_count(spark, tables_dir)
     return jobs.tfidf_index_job(corpus(spark, tables_dir), f"{root}/index", f"{root}/tf", n_docs=n)
 
 
 def full_search_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts, tf, index, hits and ranking for the sample query, all five stored; returns the ranking."""
     root = work_dir(spark, "full_run")
     n = document_count(spark, tables_dir)
     return jobs.full_search_run(corpus(spark, tables_dir), topic_title(spark, tables_dir), root, n_docs=n)

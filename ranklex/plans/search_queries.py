@@ -57,6 +57,7 @@ def top_terms(index: DataFrame, k: int = TOP_TERMS_PER_DOC, doc_col: str = "doc_
 
 
 def top_terms_per_doc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's ten heaviest terms by TF-IDF weight (its keywords)."""
     return top_terms(corpus_index(spark, tables_dir))
 
 
@@ -131,6 +132,7 @@ def more_like(index: DataFrame, doc_id: str, k_terms: int = TOP_TERMS_PER_DOC, d
 
 
 def more_like_this(spark: SparkSession, tables_dir: str, doc_id: str = MORE_LIKE_THIS_DOC) -> DataFrame:
+    """Documents related to one document, found by searching with its keywords."""
     return more_like(corpus_index(spark, tables_dir), doc_id)
 
 
