@@ -14,16 +14,18 @@ from ranklex.llm.darts import dart_signatures, shingles, similarity
 from ranklex.llm.storage import stored
 from ranklex.llm.texts import lists, mix, slices
 
-BANDS, ROWS = 25, 4
+COORDINATES, BANDS, ROWS = 128, 64, 8
+#: The signature coordinates that make up each band.
+CHOSEN = np.stack([np.random.default_rng(band).permutation(COORDINATES)[:ROWS] for band in range(BANDS)])
 
 
 def _sign(width: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
-            present, signature = dart_signatures(shingles(part.column("text"), width), part.num_rows, BANDS * ROWS)
+            present, signature = dart_signatures(shingles(part.column("text"), width), part.num_rows, COORDINATES)
             bands = np.zeros((len(present), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
             for i in range(ROWS):
-                bands = mix(bands * np.uint64(31) + signature[:, i::ROWS])
+                bands = mix(bands * np.uint64(31) + signature[:, CHOSEN[:, i]])
             values = pa.array(bands.view(np.int64).ravel(), pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [part.column("id"), part.column("same"), lists(values, np.repeat(present, BANDS), part.num_rows)], ["id", "same", "bands"]
@@ -53,8 +55,9 @@ def near_duplicate_groups(
     one.  Null texts stay alone, texts without words match only equal texts, and
     rows sharing an id share a group.  An empty table gives an empty result.
 
-    Candidates share one of 25 bands of 4 signature coordinates; two texts at
-    0.8 miss each other in all bands once in 500,000 pairs.  Within a band's
+    Candidates share one of 64 bands of 8 signature coordinates.  Two texts at
+    exactly 0.8 miss each other in all bands about once in a thousand pairs, at
+    0.85 once in a million; texts that only share a passage seldom meet.  Within a band's
     bucket, one document is compared with the others first; then, where several
     groups remain in a bucket, every document outside its largest group is
     compared with all documents of other groups.  So no candidate link between
