@@ -18,6 +18,10 @@ COORDINATES, BANDS, ROWS = 128, 64, 8
 #: The signature coordinates that make up each band.
 CHOSEN = np.stack([np.random.default_rng(band).permutation(COORDINATES)[:ROWS] for band in range(BANDS)])
 
+#: Bits of a candidate's sketch.  Two texts at 0.8 differ in more than DIFFER of them once in 30,000 pairs.
+SKETCH_BITS = 2048
+DIFFER = int(SKETCH_BITS * 0.1265)
+
 
 def _sign(width: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -34,6 +38,17 @@ def _sign(width: int):
     return sign
 
 
+def _sketch(width: int):
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            present, signature = dart_signatures(shingles(part.column("text"), width), part.num_rows, SKETCH_BITS)
+            bits = np.packbits((signature >> np.uint64(40) & np.uint64(1)).astype(bool), axis=1).view(np.int64)
+            found = lists(pa.array(bits.ravel(), pa.int64()), np.repeat(present, bits.shape[1]), part.num_rows)
+            yield pa.RecordBatch.from_arrays([part.column("id"), found], ["id", "bits"])
+
+    return sketch
+
+
 def _compare(width: int, threshold: float):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text_a"):
@@ -87,17 +102,22 @@ def near_duplicate_groups(
     star = buckets.select(F.col("lead").alias("a"), F.col("id").alias("b"))
     near = stored(verified(star), "links")
     groups = stored(connected_components(near), "groups")
-    near = near.unionByName(stored(verified(_across_groups(buckets, groups)), "links"))
+    near = near.unionByName(stored(verified(_across_groups(buckets, groups, texts, width)), "links"))
     groups = connected_components(near.unionByName(links))
     out = signed.select("id").join(groups, F.col("id") == F.col("node"), "left")
     return out.select(F.col("id").alias(id_col), F.coalesce("component", "id").alias("group_id"))
 
 
-def _across_groups(buckets: DataFrame, groups: DataFrame) -> DataFrame:
-    """(a, b): candidates of one bucket that lie in different groups."""
+def _across_groups(buckets: DataFrame, groups: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """(a, b): candidates of one bucket that lie in different groups and whose sketches are alike."""
     placed = buckets.join(groups, F.col("id") == F.col("node"), "left").select("band", "id", F.coalesce("component", "id").alias("group"))
     sizes = placed.groupBy("band", "group").agg(F.count("*").alias("n"))
     main = sizes.groupBy("band").agg(F.max(F.struct("n", "group"))["group"].alias("main"), F.count("*").alias("_groups"))
     open_ = stored(placed.join(main.where("_groups > 1"), "band"), "open-buckets")
-    rest = open_.where("group <> main").select("band", F.col("id").alias("a"), F.col("group").alias("group_a"))
-    return rest.join(open_.select("band", F.col("id").alias("b"), "group"), "band").where("group_a <> group").select("a", "b")
+    sketched = texts.join(open_.select("id").distinct(), "id", "left_semi")
+    sketched = stored(sketched.mapInArrow(_sketch(width), f"id {texts.schema['id'].dataType.simpleString()}, bits array<bigint>"), "sketches")
+    open_ = open_.join(sketched, "id")
+    rest = open_.where("group <> main").select("band", F.col("id").alias("a"), F.col("group").alias("group_a"), F.col("bits").alias("bits_a"))
+    differ = sum((F.bit_count(F.get("bits_a", F.lit(i)).bitwiseXOR(F.get("bits", F.lit(i)))) for i in range(SKETCH_BITS // 64)), F.lit(0))
+    alike = (F.col("group_a") != F.col("group")) & (differ <= DIFFER)
+    return rest.join(open_.select("band", F.col("id").alias("b"), "group", "bits"), "band").where(alike).select("a", "b")
