@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranklex.llm.boilerplate import drop_site_lines
 from ranklex.llm.decontamination import find_benchmark_passages
+from ranklex.llm.languages import fit_language_model, predict_languages
 from ranklex.llm.mixing import mix_sources
 from ranklex.llm.near_duplicates import near_duplicate_groups
 from ranklex.llm.sharding import assign_shards
@@ -23,6 +24,19 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.select("doc_id", "group_id", (F.col("doc_id") == F.col("group_id")).alias("kept"))
 
 
+def held_out() -> Column:
+    """A quarter of the documents, by a checksum of the id, from which no model learns."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's predicted language; ``held_out`` documents took no part in the training."""
+    docs = load(spark, tables_dir, "documents")
+    model = fit_language_model(docs.where(~held_out()))
+    found = predict_languages(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
 def site_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that over a tenth of its source's documents hold."""
     cleaned = drop_site_lines(load(spark, tables_dir, "documents"), LINE_RATIO)

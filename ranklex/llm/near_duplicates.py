@@ -40,7 +40,7 @@ def _sign(width: int):
 
 def _sketch(width: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", rows=64):
             present, signature = dart_signatures(shingles(part.column("text"), width), part.num_rows, SKETCH_BITS)
             bits = np.packbits((signature >> np.uint64(40) & np.uint64(1)).astype(bool), axis=1).view(np.int64)
             found = lists(pa.array(bits.ravel(), pa.int64()), np.repeat(present, bits.shape[1]), part.num_rows)
