@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ranklex.llm.archives import read_archives, write_archives
 from ranklex.llm.boilerplate import drop_site_lines
 from ranklex.llm.decontamination import find_benchmark_passages
 from ranklex.llm.languages import fit_language_model, predict_languages
 from ranklex.llm.mixing import mix_sources
 from ranklex.llm.near_duplicates import near_duplicate_groups
+from ranklex.llm.near_vectors import near_vector_groups
+from ranklex.llm.repeats import remove_repeats
 from ranklex.llm.sharding import assign_shards
 from ranklex.sources.tables import load
 
@@ -65,3 +68,25 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words every document gives to a mix in which the sources weigh 5, 2, 1, repeating."""
     mixed = mix_sources(load(spark, tables_dir, "documents"), SOURCE_WEIGHTS)
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document lies in strings of 200 bytes that occur again, and a digest of what remains."""
+    cut = remove_repeats(load(spark, tables_dir, "documents").select("doc_id", "text"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end_byte"] - s["first_byte"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as its record in the written archives states it."""
+    pages = load(spark, tables_dir, "pages")
+    kind = pages.schema["page_id"].dataType
+    page = lambda name: F.when(F.col(name) != "", F.col(name)).cast(kind)
+    records = read_archives(*write_archives(pages))
+    return records.select(page("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's number of near-duplicates of its label and the smallest id of its group; that one is kept."""
+    groups = near_vector_groups(load(spark, tables_dir, "embeddings"))
+    return groups.select("vec_id", "n_links", "component_id", F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept"))
