@@ -127,6 +127,16 @@ def find_benchmark_passages(
     return out
 
 
+def without_passages(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """The result of ``find_benchmark_passages`` with the found passages cut out of the texts."""
+    data = F.col(text_col).cast("binary")
+    starts = F.concat(F.array(F.lit(0).cast("long")), F.col("spans.end_byte"))
+    ends = F.concat(F.col("spans.first_byte"), F.array(F.octet_length(text_col).cast("long")))
+    piece = lambda p: F.substring(data, (p["start"] + 1).cast("int"), (p["end"] - p["start"]).cast("int")).cast("string")
+    pieces = F.transform(F.arrays_zip(starts.alias("start"), ends.alias("end")), piece)
+    return docs.withColumn(text_col, F.when(F.size("spans") > 0, F.array_join(pieces, "")).otherwise(F.col(text_col)))
+
+
 def _blocks(items: DataFrame, window: int) -> Iterator[PhraseBlock]:
     waiting: list[tuple[str | None, str | None]] = []
     size, any_block = 0, False

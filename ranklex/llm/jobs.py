@@ -9,6 +9,7 @@ from ranklex.llm.archives import read_archives, write_archives
 from ranklex.llm.boilerplate import drop_site_lines
 from ranklex.llm.decontamination import find_benchmark_passages
 from ranklex.llm.languages import fit_language_model, predict_languages
+from ranklex.llm.main_text import extract_main_text
 from ranklex.llm.mixing import mix_sources
 from ranklex.llm.near_duplicates import near_duplicate_groups
 from ranklex.llm.near_vectors import near_vector_groups
@@ -90,3 +91,9 @@ def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every vector's number of near-duplicates of its label and the smallest id of its group; that one is kept."""
     groups = near_vector_groups(load(spark, tables_dir, "embeddings"))
     return groups.select("vec_id", "n_links", "component_id", F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's main text and its length in characters."""
+    pages = extract_main_text(load(spark, tables_dir, "pages"))
+    return pages.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
