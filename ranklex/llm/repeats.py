@@ -9,8 +9,8 @@ A suffix's first digit is the ``PIECE``-byte piece with the smallest hash among
 those of its first ``window`` bytes.  Neighbouring suffixes mostly share that
 piece, so one row stands for about 75 of them, and equal strings always pick
 the same piece at the same distance.  The second digit is everything the row's
-suffixes cover.  Only where a piece repeats in different surroundings are the
-single suffixes compared.
+suffixes cover.  Where a piece repeats in different surroundings, a third digit
+is what neighbouring suffixes share, and the last is the whole string.
 """
 
 from __future__ import annotations
@@ -32,7 +32,10 @@ LOW = np.uint64(0xFFFFFFFF)
 INVERSE = pow(BASE, -1, 1 << 64)
 #: Rows of suffixes: the text, the piece's place, and its first and last suffix.
 GROUPS = "k1 long, k2 long, place long, first long, last long, piece long, around long"
-SUFFIXES = "piece long, around long, back long, string long"
+SURROUNDINGS = "piece long, around long, back long, covered binary"
+SUFFIXES = "piece long, around long, number long, digit long"
+#: Suffixes compared together, by what they share, before they are compared one by one.
+STEP = 38
 
 
 class Fingerprints:
@@ -85,25 +88,59 @@ def _group(window: int):
     return group
 
 
-def _single(window: int):
-    """One row per suffix of the listed groups."""
+def _surround(window: int):
+    """The bytes that each listed group of suffixes covers to the full depth."""
 
-    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", 1 << 20):
             joined, offsets = text_bytes(part.column("text"))
-            prints = Fingerprints(joined)
             groups = part.column("groups")
-            text = np.repeat(np.arange(len(groups)), np.diff(groups.offsets.to_numpy()))
-            field = {n: groups.flatten().field(n).to_numpy() for n in ("place", "first", "last", "piece", "around")}
-            size = field["last"] - field["first"] + 1
-            owner = np.repeat(np.arange(len(size)), size)
-            start = np.arange(len(owner)) - np.repeat(np.cumsum(size) - size, size) + field["first"][owner]
-            absolute = start + offsets[text[owner]]
-            made = [field["piece"][owner], field["around"][owner], field["place"][owner] - start, prints.of(absolute, absolute + window).view(np.int64)]
+            base = np.repeat(offsets[:-1], np.diff(groups.offsets.to_numpy()))
+            place, first, last, piece, around = (groups.flatten().field(n) for n in ("place", "first", "last", "piece", "around"))
+            starts, ends = first.to_numpy() + base, last.to_numpy() + base + window
+            covered = pa.array([joined[a:b].tobytes() for a, b in zip(starts.tolist(), ends.tolist())], pa.binary())
+            yield pa.RecordBatch.from_arrays([piece, around, pa.array(place.to_numpy() - first.to_numpy()), covered], [f.split()[0] for f in SURROUNDINGS.split(", ")])
+
+    return surround
+
+
+def _next_digits(window: int, step: int, chosen: bool):
+    """Fingerprints that tell suffixes of one piece apart.
+
+    The suffixes of a group are taken ``step`` at a time, by their distance to the
+    piece, and compared by the bytes that all suffixes at these distances share;
+    with a step of 1, that is the whole string.  ``chosen`` names the distances that
+    are still open, in units of ``STEP``.
+    """
+
+    def digits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "covered"):
+            joined, offsets = text_bytes(part.column("covered"))
+            prints, back = Fingerprints(joined), part.column("back").to_numpy()
+            least = back - (np.diff(offsets) - window)
+            count = back // step - least // step + 1
+            owner = np.repeat(np.arange(len(back)), count)
+            number = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count) + (least // step)[owner]
+            if chosen:
+                lists_ = part.column("chosen")
+                open_ = np.zeros((len(back), window // STEP + 1), bool)
+                open_[np.repeat(np.arange(len(back)), np.diff(lists_.offsets.to_numpy())), lists_.flatten().to_numpy()] = True
+                keep = open_[owner, number * step // STEP]
+                owner, number = owner[keep], number[keep]
+            piece = offsets[owner] + back[owner]
+            made = [number, prints.of(piece - number * step, piece - (number + 1) * step + 1 + window).view(np.int64)]
+            made = [*(part.column(n).to_numpy()[owner] for n in ("piece", "around")), *made]
             for i in range(0, len(owner), 100_000):
                 yield pa.RecordBatch.from_arrays([pa.array(x[i : i + 100_000], pa.int64()) for x in made], [f.split()[0] for f in SUFFIXES.split(", ")])
 
-    return single
+    return digits
+
+
+def _repeated(rows: DataFrame) -> DataFrame:
+    """(piece, around, numbers): the rows whose digit another surrounding of the piece has too."""
+    keys = ["piece", "number", "digit"]
+    several = rows.groupBy(*keys).agg(F.count("*").alias("_n")).where("_n > 1").drop("_n")
+    return rows.join(several, keys).groupBy("piece", "around").agg(F.collect_list("number").alias("numbers"))
 
 
 def _cut(window: int, text_col: str, names: list[str]):
@@ -152,17 +189,18 @@ def remove_repeats(docs: DataFrame, window: int = 200, text_col: str = "text") -
     ones = groups.where("differ").groupBy("piece", "around").agg(F.count("*").alias("n"), F.min(F.struct("k1", "k2", "place", "first", "last")).alias("one"))
     ones = stored(ones, "surroundings")
     wanted = ones.select("one.*", "piece", "around").groupBy("k1", "k2").agg(F.collect_list(F.struct("place", "first", "last", "piece", "around")).alias("groups"))
-    single = keyed.dropDuplicates(["k1", "k2"]).join(wanted, ["k1", "k2"]).select("text", "groups")
-    single = stored(single.mapInArrow(_single(window), SUFFIXES), "suffixes")
-    equal = single.groupBy("piece", "back", "string").agg(F.count("*").alias("_n")).where("_n > 1").drop("_n")
-    equal = single.join(equal, ["piece", "back", "string"]).groupBy("piece", "around").agg(F.collect_list("back").alias("backs"))
+    covered = keyed.dropDuplicates(["k1", "k2"]).join(wanted, ["k1", "k2"]).select("text", "groups")
+    covered = stored(covered.mapInArrow(_surround(window), SURROUNDINGS), "covered-strings")
+    near = stored(_repeated(stored(covered.mapInArrow(_next_digits(window, STEP, False), SUFFIXES), "digits")), "open-suffixes")
+    near = covered.join(near.withColumnRenamed("numbers", "chosen"), ["piece", "around"])
+    equal = _repeated(stored(near.mapInArrow(_next_digits(window, 1, True), SUFFIXES), "suffixes"))
 
     whole = groups.where("not differ").select("k1", "k2", "first", "last")
     copied = ones.where("n > 1").select("piece", "around", F.lit(True).alias("whole"))
     edges = stored(copied.join(equal, ["piece", "around"], "full"), "equal-suffixes")
     edges = groups.where("differ").join(edges, ["piece", "around"])
     runs = F.when(F.col("whole"), F.array(F.struct("first", "last"))).otherwise(
-        F.transform("backs", lambda back: F.struct((F.col("place") - back).alias("first"), (F.col("place") - back).alias("last")))
+        F.transform("numbers", lambda back: F.struct((F.col("place") - back).alias("first"), (F.col("place") - back).alias("last")))
     )
     runs = whole.unionByName(edges.select("k1", "k2", F.inline(runs))).distinct()
     runs = stored(runs.groupBy("k1", "k2").agg(F.collect_list(F.struct("first", "last")).alias("_runs")), "repeated-strings")
