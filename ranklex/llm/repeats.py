@@ -137,10 +137,13 @@ def _next_digits(window: int, step: int, chosen: bool):
 
 
 def _repeated(rows: DataFrame) -> DataFrame:
-    """(piece, around, numbers): the rows whose digit another surrounding of the piece has too."""
+    """(piece, around, numbers): the rows whose digit another surrounding of the piece has too.
+
+    The repeated digits are stored before the join, so that Spark can split the rows of a frequent one.
+    """
     keys = ["piece", "number", "digit"]
     several = rows.groupBy(*keys).agg(F.count("*").alias("_n")).where("_n > 1").drop("_n")
-    return rows.join(several, keys).groupBy("piece", "around").agg(F.collect_list("number").alias("numbers"))
+    return rows.join(stored(several, "repeated-digits"), keys).groupBy("piece", "around").agg(F.collect_list("number").alias("numbers"))
 
 
 def _cut(window: int, text_col: str, names: list[str]):
@@ -184,7 +187,7 @@ def remove_repeats(docs: DataFrame, window: int = 200, text_col: str = "text") -
     keyed = texts.select(F.col("_k1").alias("k1"), F.col("_k2").alias("k2"), F.col(text_col).alias("text"))
     groups = stored(keyed.mapInArrow(_group(window), GROUPS), "suffix-groups")
     several = groups.groupBy("piece").agg(F.count("*").alias("_n"), (F.min("around") != F.max("around")).alias("differ")).where("_n > 1").drop("_n")
-    groups = stored(groups.join(several, "piece"), "repeated-pieces")
+    groups = stored(groups.join(stored(several, "pieces"), "piece"), "repeated-pieces")
 
     ones = groups.where("differ").groupBy("piece", "around").agg(F.count("*").alias("n"), F.min(F.struct("k1", "k2", "place", "first", "last")).alias("one"))
     ones = stored(ones, "surroundings")
