@@ -89,13 +89,8 @@ def term_frequency(counts: DataFrame, doc_col: str = "doc_id") -> DataFrame:
 
 
 def document_frequency(counts: DataFrame) -> DataFrame:
-    """(term, doc_freq): number of documents holding each term.
-
-    Counted as ``count_if(term_count > 0)`` rather than ``count(*)`` so that
-    this branch reads the same aggregate columns as the weighting join:
-    Spark then plans one tokenization and reuses its shuffle for both.
-    """
-    return counts.groupBy("term").agg(F.count_if(F.col("term_count") > 0).alias("doc_freq"))
+    """(term, doc_freq): number of documents holding each term."""
+    return counts.groupBy("term").agg(F.count("*").alias("doc_freq"))
 
 
 def inverse_document_frequency(counts: DataFrame, n_docs: Column) -> DataFrame:

@@ -69,8 +69,11 @@ def read_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def corpus_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Delivered lines left out of the corpus, with the reason."""
-    return corpus_src.corpus_quarantine(load(spark, tables_dir, "corpus_files"), load(spark, tables_dir, "file_lines"))
+    """Delivered lines left out of the corpus, with the reason; written as a table and read back."""
+    left_out = corpus_src.corpus_quarantine(load(spark, tables_dir, "corpus_files"), load(spark, tables_dir, "file_lines"))
+    out = work_dir(spark, "corpus_quarantine")
+    left_out.write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def duplicate_base_names(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,10 +102,14 @@ def document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weights.document_frequency(counts_of(corpus(spark, tables_dir)))
 
 
-def inverse_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each term's document frequency and smoothed rarity weight log10(1 + N / doc_freq)."""
+def inverse_document_frequency(spark: SparkSession, tables_dir: str, collection_size: int | None = None) -> DataFrame:
+    """Each term's document frequency and smoothed rarity weight log10(1 + N / doc_freq).
+
+    N is the corpus's number of documents unless ``collection_size`` states it.
+    """
     c = corpus(spark, tables_dir)
-    return weights.inverse_document_frequency(counts_of(c), n_docs(spark, tables_dir))
+    n = n_docs(spark, tables_dir) if collection_size is None else F.lit(collection_size)
+    return weights.inverse_document_frequency(counts_of(c), n)
 
 
 def posting_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,10 +123,10 @@ def vocabulary_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weights.vocabulary(counts_of(c), n_docs(spark, tables_dir))
 
 
-def match_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Index entries matching the sample topic's title, with query counts."""
+def match_query(spark: SparkSession, tables_dir: str, query: str | None = None) -> DataFrame:
+    """Index entries matching ``query`` (default: the sample topic's title), with query counts."""
     idx = corpus_index(spark, tables_dir)
-    return retrieval.match_query(idx, topic_title(spark, tables_dir))
+    return retrieval.match_query(idx, topic_title(spark, tables_dir) if query is None else query)
 
 
 # ------------------------------------------------------------------- jobs
@@ -149,11 +156,12 @@ def tfidf_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.tfidf_index_job(corpus(spark, tables_dir), f"{root}/index", f"{root}/tf", n_docs=n)
 
 
-def full_search_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counts, tf, index, hits and ranking for the sample query, all five stored; returns the ranking."""
+def full_search_run(spark: SparkSession, tables_dir: str, query: str | None = None) -> DataFrame:
+    """Counts, tf, index, hits and ranking for ``query`` (default: the sample topic's title), all five stored; returns the ranking."""
     root = work_dir(spark, "full_run")
     n = document_count(spark, tables_dir)
-    return jobs.full_search_run(corpus(spark, tables_dir), topic_title(spark, tables_dir), root, n_docs=n)
+    query = topic_title(spark, tables_dir) if query is None else query
+    return jobs.full_search_run(corpus(spark, tables_dir), query, root, n_docs=n)
 
 
 # ------------------------------------------------ reference SQL (DuckDB)

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from ranklex.operators import weights
 from ranklex.plans.corpus_queries import CORPUS_INDEX_CTES, corpus, corpus_index, counts_of, index_of, n_docs
 from ranklex.sources import corpus as corpus_src
-from ranklex.sources.tables import load
-from ranklex.sources.workspace import work_dir
+from ranklex.sources.tables import load, load_if_written
+from ranklex.sources.workspace import checkpoint, work_dir
 
 AS_OF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 UPDATE_FROM = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
@@ -86,10 +86,7 @@ class IncrementalIndex:
         return f"{self.root}/_generations"
 
     def generations(self) -> list[tuple[int, dt.datetime]]:
-        try:
-            rows = self.spark.read.parquet(self._log_path()).collect()
-        except Exception:
-            return []
+        rows = load_if_written(self.spark, self._log_path(), "generation int, applied_until_us bigint").collect()
         return sorted((r["generation"], _from_micros(r["applied_until_us"])) for r in rows)
 
     def _record(self, generation: int, until: dt.datetime) -> None:
@@ -131,7 +128,7 @@ class IncrementalIndex:
         if until is not None:
             changed = changed.where(F.col("modified_at") <= F.lit(until))
         affected = changed.select(corpus_src.base_name("path").alias("doc_id")).distinct()
-        now = corpus_src.read_corpus(self.corpus_files, self.file_lines, until).join(affected, "doc_id", "left_semi")
+        now = corpus_src.read_corpus(self.corpus_files, self.file_lines, until, only=affected)
         old_docs = self.spark.read.parquet(self._table(generation, "documents"))
         old_counts = self.spark.read.parquet(self._table(generation, "counts"))
         documents = old_docs.join(affected, "doc_id", "left_anti").unionByName(now.select("doc_id").distinct())
@@ -164,25 +161,26 @@ def table_index(table: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(term, id, tfidf) of a table whose rows are (parts of) documents.
 
     All rows of one id form its document; NULL or blank text adds no terms
-    but the id still counts toward N.
+    but the id still counts toward N.  The counts are materialized once for
+    the document frequencies and the weights.
     """
-    counts = weights.count_terms(table, id_col, text_col)
+    counts = checkpoint(weights.count_terms(table, id_col, text_col))
     return weights.weigh(counts, weights.n_docs_column(table, id_col), id_col).select("term", id_col, "tfidf")
 
 
 def table_corpus_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Index of the ``documents`` table: one document per doc_id."""
-    from ranklex.sources.tables import spread
+    """Index of the ``documents`` table: one document per doc_id.
 
-    docs = spread(load(spark, tables_dir, "documents").select("doc_id", "text"))
+    Texts are dealt out by id before they are tokenized; the counts are then
+    complete in their task and need no shuffle of their own.
+    """
+    docs = load(spark, tables_dir, "documents").select("doc_id", "text").repartition("doc_id")
     return table_index(docs, "doc_id", "text")
 
 
 def conversation_corpus_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Index of ``conversations``: each conversation pooled from all its turns."""
-    from ranklex.sources.tables import spread
-
-    conv = spread(load(spark, tables_dir, "conversations").select("conv_id", "text"))
+    conv = load(spark, tables_dir, "conversations").select("conv_id", "text")
     return table_index(conv, "conv_id", "text")
 
 

@@ -35,6 +35,11 @@ def requests(search_requests: DataFrame) -> DataFrame:
     return search_requests.distinct()
 
 
+def utc_hour(moment: str):
+    """Start of the UTC clock hour of a timestamp, whatever the session's time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(moment) / 3600) * 3600)
+
+
 def with_form(reqs: DataFrame) -> DataFrame:
     return reqs.withColumn("form", term_form("query"))
 
@@ -269,12 +274,55 @@ def query_term_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_queries(spark: SparkSession, tables_dir: str, rsd: float = SKETCH_RSD) -> DataFrame:
     """Per UTC day: requests, and an estimate of distinct non-empty forms."""
     reqs = with_form(requests(load(spark, tables_dir, "search_requests")))
-    return reqs.groupBy(F.to_date("submitted_at").alias("day")).agg(
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("submitted_at") / 86400).cast("int"))
+    return reqs.groupBy(day.alias("day")).agg(
         F.count("*").alias("requests"),
         F.approx_count_distinct(F.when(F.size("form") > 0, F.col("form")), rsd).cast("double").alias("distinct_forms"),
     )
 
 
+def request_latency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC hour of submission: how long requests took to reach the log.
+
+    Sizes the allowance for late arrivals of the hourly windows.  Delays are
+    seconds, negative if received first; a percentile is the smallest delay
+    that so many percent of the hour's requests do not exceed.  Equal delays
+    are counted before they are ordered.
+    """
+    reqs = requests(load(spark, tables_dir, "search_requests")).where("submitted_at is not null and received_at is not null")
+    start, received = utc_hour("submitted_at"), F.unix_micros("received_at")
+    delays = reqs.groupBy(start.alias("window_start"), (received - F.unix_micros("submitted_at")).alias("delay")).agg(
+        F.count("*").alias("n"), F.max(received).alias("last")
+    )
+    hour = Window.partitionBy("window_start")
+    placed = delays.withColumn("total", F.sum("n").over(hour)).withColumn("upto", F.sum("n").over(hour.orderBy("delay")))
+    seconds = F.col("delay") / 1e6
+    percentile = lambda p: F.min(F.when(F.col("upto") * 100 >= F.col("total") * p, seconds))
+    after_end = (F.max("last") - (F.unix_seconds("window_start") + 3600) * 1000000) / 1e6
+    return placed.groupBy("window_start").agg(
+        F.sum("n").alias("requests"),
+        F.min(seconds).alias("min_delay"),
+        percentile(50).alias("median_delay"),
+        percentile(90).alias("p90_delay"),
+        percentile(99).alias("p99_delay"),
+        F.max(seconds).alias("max_delay"),
+        F.greatest(after_end, F.lit(0.0)).alias("allowance_needed"),
+    )
+
+
+def term_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of terms asked together, with the number of requests that hold both.
+
+    Requests with the same set of terms are counted first, so a popular query
+    pairs its terms once.
+    """
+    reqs = with_form(requests(load(spark, tables_dir, "search_requests")))
+    sets = reqs.groupBy(F.array_distinct("form").alias("terms")).agg(F.count("*").alias("n"))
+    first = sets.select("terms", "n", F.posexplode("terms").alias("_at", "term_a"))
+    pairs = first.select("term_a", F.explode(F.slice("terms", F.col("_at") + 2, F.size("terms"))).alias("term_b"), "n")
+    return pairs.groupBy("term_a", "term_b").agg(F.sum("n").alias("requests"))
+
+
 # ------------------------------------------------ reference SQL (DuckDB)
 
 
@@ -322,3 +370,18 @@ SELECT r.term, count(*) AS requests, coalesce(any_value(d.doc_freq), 0) AS doc_f
        CASE WHEN any_value(d.doc_freq) > 0 THEN log10(1 + any_value(n.n_docs)::DOUBLE / any_value(d.doc_freq)) END AS idf
 FROM rterms r LEFT JOIN dfreq d USING (term) CROSS JOIN n GROUP BY r.term
 """
+
+REQUEST_LATENCY_SQL = """
+WITH r AS (SELECT DISTINCT * FROM search_requests), d AS (
+  SELECT date_trunc('hour', submitted_at) AS window_start, received_at,
+         (epoch_us(received_at) - epoch_us(submitted_at)) / 1e6 AS delay FROM r
+)
+SELECT window_start, count(*) AS requests, min(delay) AS min_delay, quantile_disc(delay, 0.5) AS median_delay,
+       quantile_disc(delay, 0.9) AS p90_delay, quantile_disc(delay, 0.99) AS p99_delay, max(delay) AS max_delay,
+       greatest((epoch_us(max(received_at)) - epoch_us(window_start + INTERVAL 1 HOUR)) / 1e6, 0.0) AS allowance_needed
+FROM d WHERE delay IS NOT NULL GROUP BY window_start
+"""
+TERM_COOCCURRENCE_SQL = REQUEST_FORMS_CTES + """
+SELECT a.term AS term_a, b.term AS term_b, count(*) AS requests
+FROM rterms a JOIN rterms b ON a.request_id = b.request_id AND a.term < b.term GROUP BY ALL
+"""

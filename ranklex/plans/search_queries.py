@@ -10,7 +10,7 @@ from ranklex.operators import index_store, ranking, retrieval, weights
 from ranklex.plans.corpus_queries import CORPUS_INDEX_CTES, SAMPLE_TOPIC, corpus, corpus_index, counts_of, index_of, n_docs, topic_title
 from ranklex.sources import corpus as corpus_src
 from ranklex.sources.tables import load
-from ranklex.sources.workspace import work_dir
+from ranklex.sources.workspace import checkpoint, work_dir
 
 # Report sizes and thresholds.
 SAMPLE_K = 10
@@ -34,11 +34,11 @@ def build_index(spark: SparkSession, tables_dir: str, mode: str = "errorifexists
     return index_store.read_index(spark, path)
 
 
-def indexed_search(spark: SparkSession, tables_dir: str, k: int = SAMPLE_K) -> DataFrame:
-    """Top k hits of the sample topic's title, read from the stored index."""
+def indexed_search(spark: SparkSession, tables_dir: str, query: str | None = None, k: int | None = SAMPLE_K) -> DataFrame:
+    """Top k hits (all with k None) of ``query``, by default the sample topic's title, from the stored index."""
     path = work_dir(spark, "index")
     build_index(spark, tables_dir, path=path)
-    return index_store.indexed_search(spark, path, topic_title(spark, tables_dir), k)
+    return index_store.indexed_search(spark, path, topic_title(spark, tables_dir) if query is None else query, k)
 
 
 def top_terms(index: DataFrame, k: int = TOP_TERMS_PER_DOC, doc_col: str = "doc_id") -> DataFrame:
@@ -74,7 +74,7 @@ def stopword_candidates(spark: SparkSession, tables_dir: str, share: float = STO
 def posting_skew_report(spark: SparkSession, tables_dir: str, k: int = SKEW_REPORT_TERMS) -> DataFrame:
     """The k longest posting lists and their share of all index entries."""
     c = corpus(spark, tables_dir)
-    vocab = weights.vocabulary(counts_of(c), n_docs(spark, tables_dir))
+    vocab = checkpoint(weights.vocabulary(counts_of(c), n_docs(spark, tables_dir)))
     entries = vocab.agg(F.sum("doc_freq")).scalar()
     order = [F.col("doc_freq").desc(), F.col("term").asc()]
     top = vocab.orderBy(*order).limit(k)
@@ -195,12 +195,12 @@ def pseudo_relevance_feedback_run(
     return ranking.top_k(hits, depth).select("position", "doc_id", "score")
 
 
-def pseudo_relevance_feedback(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Feedback-expanded ranking of the sample topic's title, from the stored index."""
+def pseudo_relevance_feedback(spark: SparkSession, tables_dir: str, query: str | None = None) -> DataFrame:
+    """Feedback-expanded ranking of ``query`` (default: the sample topic's title), from the stored index."""
     path = work_dir(spark, "index")
     build_index(spark, tables_dir, path=path)
     index = index_store.read_index(spark, path)
-    return pseudo_relevance_feedback_run(index, topic_title(spark, tables_dir))
+    return pseudo_relevance_feedback_run(index, topic_title(spark, tables_dir) if query is None else query)
 
 
 # ------------------------------------------------ reference SQL (DuckDB)

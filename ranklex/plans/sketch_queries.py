@@ -16,9 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ranklex.functions.text import normalized, terms_of_normalized
 from ranklex.operators import weights
 from ranklex.plans.corpus_queries import corpus
-from ranklex.plans.search_queries import document_stats
 
 SKETCH_RSD = 0.005
 TOP_TERMS = 100
@@ -41,7 +41,8 @@ def approx_top_terms(spark: SparkSession, tables_dir: str, k: int = TOP_TERMS) -
 
 def approx_doc_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated median, 90th and 99th percentile of document length in tokens."""
-    lengths = document_stats(spark, tables_dir).select("tokens")
+    tokens = F.size(terms_of_normalized(normalized("line")))
+    lengths = corpus(spark, tables_dir).groupBy("doc_id").agg(F.sum(F.greatest(tokens, F.lit(0))).alias("tokens"))
     qs = list(QUANTILES)
     est = lengths.agg(F.percentile_approx("tokens", qs, QUANTILE_ACCURACY).alias("t"))
     return est.select(

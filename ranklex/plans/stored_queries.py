@@ -125,13 +125,19 @@ def tfidf_from_stored_tf(spark: SparkSession, tables_dir: str, run: str = TF_RUN
     return rows
 
 
-def search_job(spark: SparkSession, tables_dir: str, run: str = TFIDF_RUN) -> DataFrame:
-    """The sample topic's title scored against a stored TF-IDF run; hits written."""
+def search_job(spark: SparkSession, tables_dir: str, query: str | None = None, run: str = TFIDF_RUN) -> DataFrame:
+    """``query`` (default: the sample topic's title) scored against a stored TF-IDF run.
+
+    Writes the hits as text lines, and next to them the run's malformed lines
+    with their reasons.
+    """
     index = term_scores_of(spark, tables_dir, run).withColumnRenamed("value", "tfidf")
-    hits = retrieval.search(index, topic_title(spark, tables_dir))
+    hits = retrieval.search(index, topic_title(spark, tables_dir) if query is None else query)
     out = work_dir(spark, "search")
-    stored.write_hits(hits, out)
-    return stored.read_hits(spark, out)
+    bad = stored.quarantine(run_lines(spark, tables_dir, run)).select("part_file", "line_no", "line", "reason")
+    bad.write.parquet(f"{out}/rejected")
+    stored.write_hits(hits, f"{out}/hits")
+    return stored.read_hits(spark, f"{out}/hits")
 
 
 def rank_job(spark: SparkSession, tables_dir: str, run: str = HITS_RUN) -> DataFrame:

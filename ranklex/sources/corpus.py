@@ -80,28 +80,26 @@ def documents(corpus_files: DataFrame, as_of=None) -> DataFrame:
     return current_files(corpus_files, as_of).select("doc_id").distinct()
 
 
-def distinct_lines(file_lines: DataFrame) -> DataFrame:
-    """One row per (file_id, line_no): repeated deliveries are identical copies.
-
-    Because copies are identical rows, a plain ``distinct`` removes them: it
-    plans as a hash aggregate (no sort, no string buffers), and its shuffle
-    is keyed on the whole row, so a huge file spreads evenly.
-    """
-    return file_lines.select("file_id", "line_no", "line").distinct()
-
-
-def read_corpus(corpus_files: DataFrame, file_lines: DataFrame, as_of=None) -> DataFrame:
+def read_corpus(corpus_files: DataFrame, file_lines: DataFrame, as_of=None, only: DataFrame | None = None) -> DataFrame:
     """Lines of the current corpus tagged with their document.
 
     Columns: doc_id, file_id, line_no, line.  One row per distinct
     (file_id, line_no) of a current file; a current file without lines gives
     one row with NULL line_no and line, so every document is present.
     ``as_of`` (a timestamp) restricts the file versions to those written by
-    then, giving the corpus as it stood at that moment.
+    then, giving the corpus as it stood at that moment; ``only`` (doc_id)
+    restricts the corpus to those documents.
+
+    Lines of stale, deleted and hidden files leave at the join, before
+    anything is deduplicated.  Repeated deliveries are identical rows, so a
+    plain ``distinct`` removes them: it plans as a hash aggregate without
+    sorting or string buffers.
     """
     files = current_files(corpus_files, as_of).select("file_id", "doc_id")
-    lines = distinct_lines(file_lines).join(files, "file_id").select(
-        "doc_id", "file_id", "line_no", "line"
+    if only is not None:
+        files = files.join(only, "doc_id", "left_semi")
+    lines = (
+        file_lines.join(files, "file_id").select("doc_id", "file_id", "line_no", "line").distinct()
     )
     empty = files.join(
         file_lines.select("file_id").distinct(), "file_id", "left_anti"

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -15,16 +16,14 @@ def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a narrow input over the cluster before CPU-heavy row work.
+def load_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one where nothing was written yet.
 
-    A table stored as a handful of large row groups scans in a handful of
-    tasks, and the regex tokenizer would then run on one or two cores.  Only
-    when the scan has fewer partitions than the cluster has cores is the
-    input redistributed; a large table already scans in many splits and is
-    left as it is, so no shuffle is added at scale.
+    Only a missing path counts as not written; every other fault is raised.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
