@@ -14,9 +14,10 @@ def drop_site_lines(
     """``docs`` without the lines that more than ``ratio`` of a site's pages hold.
 
     Lines are compared without surrounding white space and by a 64-bit hash; a
-    page counts once however often it repeats a line.  A line must stand on
-    ``min_pages`` pages, so that sites of one or two pages keep their text, and
-    blank lines always stay.  Adds ``n_lines`` and ``n_dropped``.  Null texts stay
+    page counts once however often it repeats a line, and pages with the same
+    lines count as one, so that copies of an article do not make it boilerplate.
+    A line must stand on ``min_pages`` pages, so that small sites keep their
+    text, and blank lines always stay.  Adds ``n_lines`` and ``n_dropped``.  Null texts stay
     null with no lines; rows without a site form one site; an empty table stays
     empty.  A site has at most (lines per page / ratio) such lines, so its list is
     short however many pages it has.
@@ -24,7 +25,7 @@ def drop_site_lines(
     key = lambda line: F.xxhash64(F.trim(line))
     lines = F.split(F.col(text_col), "\n", -1)
     site = F.struct(F.col(site_col).isNull(), F.coalesce(F.col(site_col).cast("string"), F.lit(""))).alias("_site")
-    pages = docs.select(site, F.array_distinct(F.transform(F.filter(lines, lambda x: F.trim(x) != ""), key)).alias("_keys"))
+    pages = docs.select(site, F.array_distinct(F.transform(F.filter(lines, lambda x: F.trim(x) != ""), key)).alias("_keys")).distinct()
     totals = pages.groupBy("_site").agg(F.count("*").alias("_pages"))
     held = pages.select("_site", F.explode("_keys").alias("_key")).groupBy("_site", "_key").agg(F.count("*").alias("_n"))
     common = held.where(F.col("_n") >= min_pages).join(totals, "_site").where(F.col("_n") > ratio * F.col("_pages"))

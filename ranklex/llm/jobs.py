@@ -19,7 +19,8 @@ from ranklex.sources.tables import load
 
 SOURCE_WEIGHTS = [5, 2, 1]
 SHARDS = 16
-LINE_RATIO = 0.1
+#: Lines on more than this share of a source's pages, and on at least so many, are its boilerplate.
+LINE_RATIO, LINE_PAGES = 0.005, 5
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,8 +43,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def site_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the lines that over a tenth of its source's documents hold."""
-    cleaned = drop_site_lines(load(spark, tables_dir, "documents"), LINE_RATIO)
+    """Every document without the lines that at least five and over 0.5 % of its source's documents hold."""
+    cleaned = drop_site_lines(load(spark, tables_dir, "documents"), LINE_RATIO, LINE_PAGES)
     return cleaned.select("doc_id", "source", "n_lines", "n_dropped", "text")
 
 
