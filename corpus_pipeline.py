@@ -43,7 +43,7 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str
     """Documents without the passages they share with the benchmark; those that were nothing else go."""
     found = find_benchmark_passages(docs, load(spark, tables_dir, "benchmark"))
     cut = F.size("spans") > 0
-    found = without_passages(found).where(~cut | F.col("text").rlike(r"\w"))
+    found = without_passages(found).where(~cut | F.col("text").rlike(r"[\p{L}\p{N}]"))
     return found.withColumn("n_chars", F.when(cut, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
