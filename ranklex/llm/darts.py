@@ -18,7 +18,7 @@ def shingles(texts: pa.Array, width: int) -> np.ndarray:
     below.  A run that a text repeats has another hash each time, so the share of
     common keys is the weighted Jaccard similarity with counts as weights.
     """
-    words = words_of(*text_bytes(texts))
+    words = words_of(*text_bytes(texts), by_script=True)
     padded = np.concatenate([words.hash, np.zeros(width, np.uint64)])
     last = words.first[words.text + 1]
     at = np.arange(len(words.hash))

@@ -96,26 +96,29 @@ RUN, RUNS = 8, 4
 def train(texts: list[str], languages: list[str], epochs: int = 4, rate: float = 0.2, seed: int = 7) -> LanguageModel:
     """Fit a model to texts of known language by gradient steps on the likelihood.
 
-    Training sequences join four runs of eight words.  In half of them the runs
-    come from random texts, so the transitions learn how languages change within
-    a text, and the word weights may not lean on the neighbours alone.
+    Training sequences join four runs of eight words; a text's last run is filled
+    up from the text's start, so texts of any length take part.  In half of the
+    sequences the runs come from random texts, so the transitions learn how
+    languages change within a text, and the word weights may not lean on the
+    neighbours alone.  Every epoch sees every run, and the halves take turns.
     """
     model = LanguageModel(sorted(set(languages)))
     joined, offsets = text_bytes(pa.array(texts, pa.string()))
-    words = words_of(joined, offsets)
+    words = words_of(joined, offsets, by_script=True)
     features = features_of(joined, words)
     truth = np.array([model.labels.index(x) for x in languages])[words.text]
-    whole = words.per_text // RUN
-    runs = np.repeat(words.first[:-1], whole) + RUN * (np.arange(whole.sum()) - np.repeat(np.cumsum(whole) - whole, whole))
+    n_runs = -(-words.per_text // RUN)
+    nth = np.arange(n_runs.sum()) - np.repeat(np.cumsum(n_runs) - n_runs, n_runs)
+    place = (RUN * nth[:, None] + np.arange(RUN)) % np.repeat(words.per_text, n_runs)[:, None]
+    runs = np.repeat(words.first[:-1], n_runs)[:, None] + place
+    plain = np.resize(runs, (-(-len(runs) // RUNS), RUNS * RUN))
     random = np.random.default_rng(seed)
     seen, seen_moves = np.full(model.weights.shape, 1e-6, np.float32), np.full(model.moves.shape, 1e-6, np.float32)
     begins = np.concatenate([[0], features.gram_ends])
-    for _ in range(epochs):
-        count = len(runs) // RUNS * RUNS
-        plain = runs[:count].reshape(-1, RUNS)
-        sequences = np.concatenate([plain[::2], random.permutation(runs)[:count].reshape(-1, RUNS)[::2]])
-        for batch in np.array_split(random.permutation(sequences), max(1, len(sequences) // 64)):
-            at = (batch[:, :, None] + np.arange(RUN)).reshape(len(batch), -1)
+    for epoch in range(epochs):
+        mixed = random.permutation(plain[1 - epoch % 2 :: 2].reshape(-1, RUN)).reshape(-1, RUNS * RUN)
+        sequences = np.concatenate([plain[epoch % 2 :: 2], mixed])
+        for at in np.array_split(random.permutation(sequences), max(1, len(sequences) // 64)):
             flat = at.ravel()
             n_grams = begins[flat + 1] - begins[flat]
             ends = np.cumsum(n_grams)
@@ -123,7 +126,7 @@ def train(texts: list[str], languages: list[str], epochs: int = 4, rate: float =
             part = Features(features.fixed[flat], grams, ends)
             evidence = model.evidence(part)
             size = at.shape[1]
-            found = model.marginals(evidence, np.arange(len(batch)) * size, np.full(len(batch), size))
+            found = model.marginals(evidence, np.arange(len(at)) * size, np.full(len(at), size))
             right = np.eye(len(model.labels), dtype=np.float32)[truth[flat]]
             step = right - found
             rows = np.concatenate([part.fixed.ravel(), grams])
@@ -132,7 +135,7 @@ def train(texts: list[str], languages: list[str], epochs: int = 4, rate: float =
             slope = np.stack([np.bincount(place, step[owner, k], len(used)) for k in range(step.shape[1])], axis=1)
             seen[used] += slope**2
             model.weights[used] += rate * slope / np.sqrt(seen[used])
-            pairs = lambda x: np.einsum("ntj,ntk->jk", x.reshape(len(batch), size, -1)[:, :-1], x.reshape(len(batch), size, -1)[:, 1:])
+            pairs = lambda x: np.einsum("ntj,ntk->jk", x.reshape(len(at), size, -1)[:, :-1], x.reshape(len(at), size, -1)[:, 1:])
             slope = pairs(right) - pairs(found)
             seen_moves += slope**2
             model.moves += rate * slope / np.sqrt(seen_moves)

@@ -39,7 +39,7 @@ def _label(model: LanguageModel, text_col: str, names: list[str]):
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, text_col):
             joined, offsets = text_bytes(part.column(text_col))
-            words = words_of(joined, offsets)
+            words = words_of(joined, offsets, by_script=True)
             each = model.marginals(model.evidence(features_of(joined, words)), words.first[:-1], words.per_text)
             sums = np.stack([np.bincount(words.text, column, part.num_rows) for column in each.T], axis=1)
             share = sums / np.maximum(words.per_text, 1)[:, None]

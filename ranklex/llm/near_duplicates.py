@@ -65,7 +65,8 @@ def near_duplicate_groups(
 
     Two texts are linked when the weighted Jaccard similarity of their runs of
     ``width`` words (counted as often as they occur) is at least ``threshold``;
-    groups are chains of links.  A text of fewer words is one run.  Equal texts
+    groups are chains of links.  In scripts written without spaces every character
+    is a word.  A text of fewer words is one run.  Equal texts
     are one document from the start, so thousands of copies cost no more than
     one.  Null texts stay alone, texts without words match only equal texts, and
     rows sharing an id share a group.  An empty table gives an empty result.

@@ -1,7 +1,9 @@
 """Text columns of Arrow batches as NumPy arrays: bytes, words and word hashes.
 
 A word is a run of ASCII letters, digits and bytes above 0x7F (every character
-outside ASCII), with A-Z read as a-z.  All work is on whole byte buffers, never
+outside ASCII), with A-Z read as a-z.  Where ``by_script`` is set, spaces and
+punctuation outside ASCII separate words too, and every character of a script
+written without spaces, and every symbol, is a word.  All work is on whole byte buffers, never
 row by row, in slices of bounded size; one text longer than a slice is taken
 whole.
 """
@@ -10,6 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +27,13 @@ WORD_BYTE = np.zeros(256, dtype=bool)
 for _first, _last in ((0x30, 0x39), (0x61, 0x7A), (0x80, 0xFF)):
     WORD_BYTE[_first : _last + 1] = True
 
+#: Scripts written without spaces between words: Thai and Lao, Myanmar, Khmer, Tai, Balinese, Javanese, Chinese, Japanese and Yi.
+UNSPACED = (
+    (0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19FF), (0x1A20, 0x1AAF), (0x1B00, 0x1B7F), (0x2E80, 0x312F), (0x31A0, 0x31FF),
+    (0x3400, 0x4DBF), (0x4E00, 0xA4CF), (0xA980, 0xA9FF), (0xAA60, 0xAA7F), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x1AFF0, 0x1B16F), (0x20000, 0x3FFFF),
+)
+LETTER, SEPARATOR, ALONE, MARK = range(4)
+
 BYTE_CODES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
 BASE = 0x9E3779B97F4A7C15
 
@@ -81,7 +92,46 @@ class Words:
         return np.concatenate([[0], np.cumsum(self.per_text)])
 
 
-def words_of(joined: np.ndarray, offsets: np.ndarray) -> Words:
+@cache
+def _kinds() -> np.ndarray:
+    """What every character outside ASCII is to the words around it."""
+    kinds = np.full(0x110000, LETTER, np.uint8)
+    for first, last in UNSPACED:
+        kinds[first : last + 1] = ALONE
+    by_category = {"Z": SEPARATOR, "P": SEPARATOR, "Cc": SEPARATOR, "S": ALONE, "M": MARK, "Cf": MARK}
+    for code in (*range(0x80, 0x20000), *range(0xE0000, 0xE0200)):
+        name = category(chr(code))
+        kind = by_category.get(name, by_category.get(name[0]))
+        if kind is not None:
+            kinds[code] = kind
+    kinds[[0x200B, 0xFEFF]] = SEPARATOR
+    return kinds
+
+
+def _apply_scripts(joined: np.ndarray, inside: np.ndarray, cut: np.ndarray) -> None:
+    """Take separators outside ASCII out of ``inside``, and ``cut`` around characters that are words; marks stay with theirs."""
+    start = np.flatnonzero(joined >= 0xC0)
+    if not len(start):
+        return
+    lead = joined[start].astype(np.int64)
+    size = 2 + (lead >= 0xE0) + (lead >= 0xF0)
+    code = lead & (0x7F >> size)
+    for i in range(1, 4):
+        more = size > i
+        code[more] = code[more] << 6 | joined[start[more] + i] & 0x3F
+    kind, end = _kinds()[code], start + size
+    for i in range(4):
+        inside[(start + i)[(kind == SEPARATOR) & (size > i)]] = False
+    attached = (kind == MARK) & ~cut[start]
+    attached[0] = False
+    attached[1:] &= start[1:] == end[:-1]
+    base = np.maximum.accumulate(np.where(attached, 0, np.arange(len(start))))
+    alone = kind[base] == ALONE
+    cut[start[alone & ~attached]] = True
+    cut[end[alone & ~np.append(attached[1:], False)]] = True
+
+
+def words_of(joined: np.ndarray, offsets: np.ndarray, by_script: bool = False) -> Words:
     """All words of the texts that ``text_bytes`` returned."""
     n_texts = len(offsets) - 1
     lower = LOWER[joined]
@@ -89,6 +139,8 @@ def words_of(joined: np.ndarray, offsets: np.ndarray) -> Words:
     inside[1:-1] = WORD_BYTE[lower]
     cut = np.zeros(len(joined) + 1, bool)
     cut[offsets] = True
+    if by_script:
+        _apply_scripts(joined, inside[1:-1], cut)
     start = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
     end = np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
     text = np.searchsorted(offsets, start, side="right") - 1
