@@ -1,11 +1,12 @@
 """Removing long byte strings that occur more than once in a corpus.
 
-The suffixes of all texts are sorted to a depth of ``window`` bytes, by passes
-over ever longer digits, and only groups of more than one suffix go on to the
-next pass.  Two suffixes that stay together to the full depth begin the same
-``window``-byte string.
+The suffixes of all texts are grouped by 64-bit fingerprints of parts of their
+first ``window`` bytes, in several passes, and only groups of more than one suffix
+go on to the next pass.  Nothing is sorted: equal strings only have to meet, and
+hashes spread them evenly where leading bytes would not.  Two suffixes that stay
+together to the end begin the same ``window``-byte string.
 
-A suffix's first digit is the ``PIECE``-byte piece with the smallest hash among
+A suffix's first key, or digit, is the ``PIECE``-byte piece with the smallest hash among
 those of its first ``window`` bytes.  Neighbouring suffixes mostly share that
 piece, so one row stands for about 75 of them, and equal strings always pick
 the same piece at the same distance.  The second digit is everything the row's
