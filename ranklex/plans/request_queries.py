@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ranklex.functions.text import term_form, terms
-from ranklex.operators import ranking, weights
+from ranklex.operators import many_queries, ranking, weights
 from ranklex.plans.corpus_queries import CORPUS_INDEX_CTES, corpus, corpus_index, counts_of, index_of, n_docs
 from ranklex.sources.tables import load
 from ranklex.sources.workspace import checkpoint
@@ -86,97 +86,28 @@ def numbered_form_terms(forms: DataFrame) -> DataFrame:
     )
 
 
-def form_scores(index: DataFrame, forms: DataFrame, max_k: int) -> DataFrame:
-    """(form_id, form_k, doc_id, score) for every document that can reach a form's top k.
+def answer_forms(index: DataFrame, forms: DataFrame) -> DataFrame:
+    """(form_id, form_k, position, doc_id, score): the first form_k hits of every numbered form."""
+    asked = numbered_form_terms(forms).withColumnsRenamed({"form_id": "query_id", "form_k": "k"})
+    hits = many_queries.best_documents(asked, index).withColumnsRenamed({"query_id": "form_id", "k": "form_k"})
+    return ranking.top_k_per_group(hits, ["form_id"], "form_k")
 
-    Exact max-score pruning.  A form's strongest term t1 (largest
-    ``query_count * max tfidf``) gives a lower bound theta on its k-th best
-    score: the k-th largest ``query_count * tfidf(t1, d)``, since weights are
-    positive.  Terms whose upper bounds, added from the weakest up, stay
-    below theta are *weak*: a document holding only weak terms scores below
-    theta and cannot enter the top k.  Candidates are the documents of the
-    strong terms; the weak terms' weights are then looked up for those
-    candidates only, so a posting list held by most documents is shuffled
-    once, not once per form that mentions it.
-    """
-    ft = numbered_form_terms(forms)
-    postings = index.select("term", "doc_id", "tfidf")
-    peak = postings.groupBy("term").agg(F.max("tfidf").alias("_peak"))
-    bounded = ft.join(peak, "term").withColumn("_ub", F.col("query_count") * F.col("_peak"))
-    by_ub = Window.partitionBy("form_id").orderBy(F.col("_ub").desc(), F.col("term").asc())
-    strongest = bounded.withColumn("_r", F.row_number().over(by_ub)).where(F.col("_r") == 1).select(
-        "form_id", "form_k", F.col("term").alias("_t1"), F.col("query_count").alias("_q1")
-    )
-    # The k-th largest weight of each strongest term, for k up to max_k.
-    heads = postings.join(strongest.select(F.col("_t1").alias("term")).distinct(), "term", "left_semi")
-    kth = (
-        heads.withColumn("_rank", F.row_number().over(Window.partitionBy("term").orderBy(F.col("tfidf").desc())))
-        .where(F.col("_rank") <= max_k)
-        .select(F.col("term").alias("_t1"), "_rank", F.col("tfidf").alias("_kth"))
-    )
-    theta = strongest.join(
-        kth, (strongest["_t1"] == kth["_t1"]) & (kth["_rank"] == strongest["form_k"]), "left"
-    ).select("form_id", F.coalesce(F.col("_q1") * F.col("_kth"), F.lit(0.0)).alias("_theta"))
-    weakest_first = Window.partitionBy("form_id").orderBy(F.col("_ub").asc(), F.col("term").desc()).rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    tagged = (
-        bounded.join(theta, "form_id")
-        .withColumn("_cum", F.sum("_ub").over(weakest_first))
-        # A relative margin keeps rounding from calling a needed term weak.
-        .withColumn("_weak", F.col("_cum") < F.col("_theta") * (1 - 1e-9))
-        .select("form_id", "form_k", "term", "query_count", "_weak")
-    )
-    tagged = checkpoint(tagged)
-    strong = tagged.where(~F.col("_weak")).join(postings, "term")
-    partial = strong.groupBy("form_id", "form_k", "doc_id").agg(
-        F.sum(F.col("tfidf") * F.col("query_count")).alias("_strong")
-    )
-    weak_terms = tagged.where(F.col("_weak")).select("form_id", "term", "query_count")
-    looked_up = (
-        partial.select("form_id", "doc_id")
-        .join(weak_terms, "form_id")
-        .join(postings, ["term", "doc_id"])
-        .groupBy("form_id", "doc_id")
-        .agg(F.sum(F.col("tfidf") * F.col("query_count")).alias("_weak_sum"))
-    )
-    return partial.join(looked_up, ["form_id", "doc_id"], "left").select(
-        "form_id", "form_k", "doc_id", (F.col("_strong") + F.coalesce("_weak_sum", F.lit(0.0))).alias("score")
-    )
 
-
-def exhaustive_form_scores(index: DataFrame, forms: DataFrame) -> DataFrame:
-    """(form_id, form_k, doc_id, score) for every document matching a form."""
-    matches = numbered_form_terms(forms).join(index.select("term", "doc_id", "tfidf"), "term")
-    return matches.groupBy("form_id", "form_k", "doc_id").agg(
-        F.sum(F.col("tfidf") * F.col("query_count")).alias("score")
-    )
-
-
-def answer_requests(index: DataFrame, reqs: DataFrame, prune: bool = False) -> DataFrame:
+def answer_requests(index: DataFrame, reqs: DataFrame) -> DataFrame:
     """(request_id, position, doc_id, score): each request's top k hits.
 
-    Scored once per distinct form with that form's largest k, cut to the
-    first max-k hits per form (a literal bound, so Spark limits each form
-    inside every task before the shuffle), then joined back to requests.
-    With ``prune`` the forms are scored by :func:`form_scores`, which skips
-    documents that cannot reach a form's top k; it pays off when posting
-    lists are long (many documents), and costs extra passes otherwise.
+    Scored once per distinct form with that form's largest k, then joined
+    back to requests.
     """
     reqs = with_form(reqs).select("request_id", "k", "form")
     forms = numbered_forms(reqs)
-    max_k = forms.agg(F.max("form_k")).first()[0]
-    if max_k is None:
-        return reqs.sparkSession.createDataFrame([], "request_id bigint, position bigint, doc_id string, score double")
-    hits = form_scores(index, forms, int(max_k)) if prune else exhaustive_form_scores(index, forms)
-    best = ranking.top_k_per_group(hits, ["form_id"], "form_k", max_k=int(max_k))
+    return request_answers(reqs, forms, answer_forms(index, forms)).select("request_id", "position", "doc_id", "score")
+
+
+def request_answers(reqs: DataFrame, forms: DataFrame, answers: DataFrame) -> DataFrame:
+    """The answers of every request's form, down to the request's own k."""
     keyed = reqs.where(F.size("form") > 0).select("request_id", "k", form_key().alias("form_key"))
-    return (
-        keyed.join(forms.select("form_key", "form_id"), "form_key")
-        .join(best, "form_id")
-        .where(F.col("position") <= F.col("k"))
-        .select("request_id", "position", "doc_id", "score")
-    )
+    return keyed.join(forms.select("form_key", "form_id"), "form_key").join(answers, "form_id").where(F.col("position") <= F.col("k"))
 
 
 def form_stats(index_terms: DataFrame, forms: DataFrame) -> DataFrame:
@@ -188,8 +119,8 @@ def form_stats(index_terms: DataFrame, forms: DataFrame) -> DataFrame:
     ft = numbered_form_terms(forms).select("form_id", "term")
     vocab = index_terms.select("term").distinct()
     known = ft.join(vocab, "term").groupBy("form_id").agg(F.count("*").alias("known_terms"))
-    hits = ft.join(index_terms, "term").groupBy("form_id").agg(F.countDistinct("doc_id").alias("hits"))
-    return known.join(hits, "form_id", "left")
+    hits = many_queries.matching_documents(ft.withColumnRenamed("form_id", "query_id"), index_terms)
+    return known.join(hits.select(F.col("query_id").alias("form_id"), F.col("docs").alias("hits")), "form_id", "left")
 
 
 # ------------------------------------------------------------------ jobs
@@ -210,7 +141,7 @@ def request_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per request: query terms, terms the index knows, documents hit."""
     reqs = with_form(requests(load(spark, tables_dir, "search_requests"))).withColumn("k", F.lit(0))
     forms = numbered_forms(reqs)
-    counts = counts_of(corpus(spark, tables_dir)).select("term", "doc_id")
+    counts = checkpoint(counts_of(corpus(spark, tables_dir)).select("term", "doc_id"))
     stats = form_stats(counts, forms).join(forms.select("form_key", "form_id"), "form_id")
     keyed = reqs.withColumn("form_key", form_key())
     return keyed.join(stats, "form_key", "left").select(

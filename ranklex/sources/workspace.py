@@ -56,3 +56,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the checkpoint directory and cut its lineage."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored_table(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as a Parquet table under the checkpoint root and read it back.
+
+    Like :func:`checkpoint` it cuts the lineage; later readers take only the
+    columns that they need.
+    """
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
