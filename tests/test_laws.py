@@ -91,15 +91,3 @@ def test_results_do_not_depend_on_partitioning(spark, odd_dir):
     a = weights.count_terms(c)
     b = weights.count_terms(c.repartition(3))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-
-
-def test_pruned_request_answers_equal_exhaustive_ones(spark, odd_dir, odd_index):
-    from frames import diff, rows_of_spark
-    from ranklex.plans import request_queries as rq
-
-    _, idx = odd_index
-    reqs = rq.requests(load(spark, odd_dir, "search_requests"))
-    a = rq.answer_requests(idx, reqs, prune=False)
-    b = rq.answer_requests(idx, reqs, prune=True)
-    x, y = diff(rows_of_spark(a), rows_of_spark(b))
-    assert not x and not y

@@ -10,7 +10,7 @@ from ranklex.plans import corpus_queries as cq
 from ranklex.plans import request_queries as rq
 from ranklex.plans import streaming_queries as sq
 from ranklex.sources.tables import load
-from ranklex.streaming import jobs
+from ranklex.streaming import alerts, jobs
 
 PARTS = 4
 
@@ -106,3 +106,27 @@ def test_index_updates_end_at_the_full_index(spark, odd_dir, staged):
     want = cq.corpus_index(spark, odd_dir).select("term", "doc_id", "tfidf")
     x, y = diff(rows_of_spark(got), rows_of_spark(want))
     assert not x and not y
+
+
+@pytest.mark.parametrize("lines_first", [False, True])
+def test_alerts_once_in_any_order(spark, duck, odd_dir, staged, lines_first):
+    root, tables = staged
+    (v_schema, v_files), (l_schema, l_files) = tables["corpus_files"], tables["file_lines"]
+    if lines_first:
+        v_files, l_files = v_files[::-1], l_files[::-1]
+    work = root / f"alerts_{lines_first}"
+    vin, lin, ck, out = (str(work / n) for n in ("versions", "lines", "checkpoint", "table"))
+    run = lambda: alerts.standing_alerts(stream_of(spark, v_schema, vin), stream_of(spark, l_schema, lin), load(spark, odd_dir, "topics"), ck, out)
+    stage(v_files, vin, 1 if lines_first else 3)
+    stage(l_files, lin, 3 if lines_first else 1)
+    run()
+    before = alerts.read_alerts(spark, out).count()
+    # A stop, then the rest arrives; one file of lines comes a second time.
+    stage(v_files, vin, PARTS)
+    stage(l_files, lin, PARTS)
+    os.link(l_files[0], os.path.join(lin, "again.parquet"))
+    run()
+    got = alerts.read_alerts(spark, out)
+    x, y = diff(rows_of_spark(got), rows_of_duckdb(duck(odd_dir).sql(sq.STANDING_QUERY_ALERTS_SQL), got.columns))
+    assert not x and not y
+    assert 0 < before < got.count()
