@@ -13,12 +13,15 @@ from ranklex.llm.main_text import extract_main_text
 from ranklex.llm.mixing import mix_sources
 from ranklex.llm.near_duplicates import near_duplicate_groups
 from ranklex.llm.near_vectors import near_vector_groups
+from ranklex.llm.nearest import nearest_vectors as find_nearest
 from ranklex.llm.repeats import remove_repeats
 from ranklex.llm.sharding import assign_shards
 from ranklex.sources.tables import load
 
 SOURCE_WEIGHTS = [5, 2, 1]
 SHARDS = 16
+#: Of the vectors, every so many-th by id is looked up among all.
+QUERY_STEP = 50
 #: Lines on more than this share of a source's pages, and on at least so many, are its boilerplate.
 LINE_RATIO, LINE_PAGES = 0.005, 5
 
@@ -98,3 +101,9 @@ def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page's main text and its length in characters."""
     pages = extract_main_text(load(spark, tables_dir, "pages"))
     return pages.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest of all other vectors for every fiftieth one."""
+    vectors = load(spark, tables_dir, "embeddings")
+    return find_nearest(vectors.where(F.col("vec_id") % QUERY_STEP == 0), vectors)
