@@ -13,7 +13,8 @@ from pyspark.sql import types as T
 from ranklex.llm.fm_index import FMIndex
 from ranklex.llm.texts import lists, slices, spans_of, text_bytes, words_of
 
-SHARD_BYTES = 8 << 20
+#: Text under one index; a task holds about thirty times as much while it makes one.
+SHARD_BYTES = 2 << 20
 PHRASES_PER_BLOCK = 200_000
 SPANS = T.ArrayType(T.StructType([T.StructField(n, T.LongType()) for n in ("first_word", "end_word", "first_byte", "end_byte")]))
 
