@@ -54,8 +54,10 @@ def mix_sources(
     Returns ``id_col``, ``size`` in words, ``source``, ``source_size``, ``target``,
     ``copies`` (0 to ``max_repeats``) and ``taken`` (``copies * size``), one row per
     input row.  A source's documents queue in a fixed shuffled order, again and
-    again; one that ends after n words of its source finishes at ``n / target``.
-    The mix takes documents by finish time until the budget is spent.  Documents
+    again; one whose middle lies n words into its source's queue is due at time
+    ``n / target``.  Every source reaches its target at time 1, and together they
+    have then spent the budget: the mix takes what is due by then.  So no source ends
+    further from its target than half of one document.  Documents
     without words give and take nothing and stay in the mix once.  Repeated rows
     count each for itself; an empty table gives an empty result.
     """
@@ -74,12 +76,8 @@ def mix_sources(
     queue = running_total(words, "_words", ["source"], F.floor((place / F.lit(2.0**64) + 0.5) * buckets), shuffled, "_before")
     queue = known(queue).select("*", F.explode(F.sequence(F.lit(1), F.col("_same"))).alias("_nth"))
     queue = queue.select("*", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1))).alias("_round"))
-    ends = F.col("_round") * F.col("source_size") + F.col("_before") + F.col("_nth") * F.col("size")
-    queue = queue.select(id_col, "_row", "_nth", "size", (ends / F.col("target")).alias("_finish"))
-    line = running_total(queue, "size", [], F.floor(F.col("_finish") * buckets), [F.col("_finish"), *shuffled, F.col("_nth")], "_spent")
-    budget = targets.agg(F.sum("target").alias("_budget"))
-    line = line.join(F.broadcast(budget)).where("_spent + size <= _budget + 0.5")
-    taken = line.groupBy("_row", "_nth").agg(F.count("*").alias("_n"))
+    middle = F.col("_round") * F.col("source_size") + F.col("_before") + (F.col("_nth") - 0.5) * F.col("size")
+    taken = queue.where(middle <= F.col("target")).groupBy("_row", "_nth").agg(F.count("*").alias("_n"))
 
     every = known(rows).select("*", F.explode(F.sequence(F.lit(1), F.col("_same"))).alias("_nth")).join(taken, ["_row", "_nth"], "left")
     n = F.when(F.col("size") == 0, 1).otherwise(F.coalesce("_n", F.lit(0))).cast("long")
