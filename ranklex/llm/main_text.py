@@ -18,6 +18,8 @@ from ranklex.llm.texts import slices
 
 EXAMPLES = 1000
 LEAST_USES = 8
+#: A page without any main text must be exp(3), about 20, times as likely as the best choice with some.
+EMPTY_ODDS = 3.0
 
 
 def names_of(node: Node) -> list[str]:
@@ -63,18 +65,21 @@ def choose(parents: list[int], enters: np.ndarray, leaves: np.ndarray) -> list[b
     ``enters`` are the log odds that main text begins at a node below one outside
     it, and ``leaves`` those that it ends at a node below one inside.  On the way
     down, a branch may enter once and leave once; nothing below an element that was
-    taken out comes back.
+    taken out comes back.  If the likeliest choice is no main text at all, the
+    likeliest beginning is taken all the same, unless it is far less likely.
     """
     enter, stay_out = -np.logaddexp(0, -enters), -np.logaddexp(0, enters)
     leave, stay_in = -np.logaddexp(0, -leaves), -np.logaddexp(0, leaves)
     outside, inside = np.zeros(len(parents)).tolist(), np.zeros(len(parents)).tolist()
-    begins, goes_on = [False] * len(parents), [False] * len(parents)
+    begins, goes_on, odds = [False] * len(parents), [False] * len(parents), [0.0] * len(parents)
     for i in range(len(parents) - 1, -1, -1):
         begin, wait, go_on = enter[i] + inside[i], stay_out[i] + outside[i], stay_in[i] + inside[i]
-        begins[i], goes_on[i] = begin > wait, go_on >= leave[i]
+        begins[i], goes_on[i], odds[i] = begin > wait, go_on >= leave[i], begin - wait
         if i:
             outside[parents[i]] += max(begin, wait)
             inside[parents[i]] += max(go_on, leave[i])
+    if not any(begins) and max(odds) > -EMPTY_ODDS:
+        begins[odds.index(max(odds))] = True
     kept, over = [begins[0]], [False]
     for i, above in enumerate(parents[1:], 1):
         kept.append(not over[above] and (goes_on[i] if kept[above] else begins[i]))

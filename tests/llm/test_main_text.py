@@ -27,3 +27,11 @@ def test_one_page_by_hand(spark, model):
     got = {r.page_id: r.main_text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, html string"), model=model).collect()}
     assert got[1].replace("\xa0", " ") == "Tea & toast\n\nFirst bold line.\n\nSecond line, which is somewhat longer than the first."
     assert (got[2], got[3], got[4]) == ("", "", "only words")
+
+
+def test_short_articles_are_not_lost(model):
+    # Invented pages whose article is much shorter than what stands around it.
+    around = "".join(f'<li><a href="/{i}">Section {i} of the site</a></li>' for i in range(12))
+    page = '<html><body><nav><ul>{0}</ul></nav><div class="wrap"><article><h1>{1}</h1><p>{1} again.</p></article></div><footer><p>All rights reserved by the makers of this site.</p></footer></body></html>'
+    titles = [f"Note {i}" for i in range(20)]
+    assert model.extract([page.format(around, t) for t in titles]) == [f"{t}\n\n{t} again." for t in titles]
