@@ -15,23 +15,25 @@ from pyspark.sql import functions as F
 from ranklex.operators import ranking, retrieval
 
 INDEX_COLUMNS = ["term", "doc_id", "term_count", "tf", "doc_freq", "idf", "tfidf"]
+ROWS_PER_FILE = 10_000_000
 
 
 def write_index(index: DataFrame, path: str, mode: str = "errorifexists", partitions: int | None = None) -> None:
     """Store ``index`` at ``path`` sorted by term.
 
     ``mode='errorifexists'`` (default) fails on an existing table,
-    ``'overwrite'`` replaces it.  ``partitions`` defaults to the session's
-    shuffle partition count.
+    ``'overwrite'`` replaces it.  Unless ``partitions`` is given, the files
+    follow the size of the index: adaptive execution merges small ranges of
+    terms, and no file takes more than ``ROWS_PER_FILE`` rows.
     """
-    spark = index.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    number = [] if partitions is None else [partitions]
     cols = [c for c in INDEX_COLUMNS if c in index.columns] + [c for c in index.columns if c not in INDEX_COLUMNS]
     (
         index.select(*cols)
-        .repartitionByRange(n, "term", "doc_id")
+        .repartitionByRange(*number, "term", "doc_id")
         .sortWithinPartitions("term", "doc_id")
         .write.mode(mode)
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
         .parquet(path)
     )
 

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranklex.operators import weights
+from ranklex.operators.segments import SegmentedIndex
 from ranklex.plans.corpus_queries import CORPUS_INDEX_CTES, corpus, corpus_index, counts_of, index_of, n_docs
 from ranklex.sources import corpus as corpus_src
-from ranklex.sources.tables import load, load_if_written
+from ranklex.sources.tables import load
 from ranklex.sources.workspace import checkpoint, work_dir
 
 AS_OF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -60,88 +61,46 @@ def _from_micros(us: int) -> dt.datetime:
 
 
 class IncrementalIndex:
-    """An index kept current by applying file versions written after a start.
-
-    State lives in ``state_dir`` as three tables: ``documents`` (every
-    document, empty ones included), ``counts`` (term, doc_id, term_count)
-    and ``index`` (counts with weights).  :meth:`start` writes the state as
-    of a moment; :meth:`apply` merges every version written in a later
-    window: the documents named by changed paths are recounted from all
-    their current files (so base-name merges stay right), deleted ones
-    disappear, and the weights are recomputed with the new N.
-
-    Every step writes a new generation folder and only then records it in
-    a small ``_generations`` table, so a stopped run resumes from the last
-    recorded generation and re-applying a window is a no-op.
+    """An index of a table folder's corpus, brought forward from moment to moment.
+
+    :meth:`start` takes in the corpus as of a moment, :meth:`apply` the file versions
+    written since.  Each reads the lines of the files that became current, and no
+    others.  Both skip what the index already holds, so a stopped run can be
+    repeated.  See :class:`ranklex.operators.segments.SegmentedIndex`.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, corpus_files: DataFrame, file_lines: DataFrame):
-        self.spark = spark
-        self.root = state_dir.rstrip("/")
+        self.segments = SegmentedIndex(spark, state_dir)
         self.corpus_files = corpus_files
         self.file_lines = file_lines
 
-    # -- generations -----------------------------------------------------
-    def _log_path(self) -> str:
-        return f"{self.root}/_generations"
-
     def generations(self) -> list[tuple[int, dt.datetime]]:
-        rows = load_if_written(self.spark, self._log_path(), "generation int, applied_until_us bigint").collect()
-        return sorted((r["generation"], _from_micros(r["applied_until_us"])) for r in rows)
-
-    def _record(self, generation: int, until: dt.datetime) -> None:
-        row = self.spark.createDataFrame([(generation, _micros(until))], "generation int, applied_until_us bigint")
-        row.write.mode("append").parquet(self._log_path())
-
-    def _table(self, generation: int, name: str) -> str:
-        return f"{self.root}/g{generation:05d}/{name}"
-
-    def current(self) -> tuple[int, dt.datetime] | None:
-        gens = self.generations()
-        return gens[-1] if gens else None
+        """(number, moment up to which it was applied) of every update."""
+        return [(first, _from_micros(until)) for first, last, until in self.segments.log() if until is not None]
 
-    # -- steps -------------------------------------------------------------
-    def _write_generation(self, generation: int, documents: DataFrame, counts: DataFrame) -> None:
-        documents.write.mode("overwrite").parquet(self._table(generation, "documents"))
-        counts.write.mode("overwrite").parquet(self._table(generation, "counts"))
-        docs = self.spark.read.parquet(self._table(generation, "documents"))
-        stored = self.spark.read.parquet(self._table(generation, "counts"))
-        n = weights.n_docs_column(docs)
-        weights.weigh(stored, n).write.mode("overwrite").parquet(self._table(generation, "index"))
+    def _take_in(self, update: int, versions: DataFrame, until: dt.datetime) -> None:
+        current = corpus_src.current_files(self.corpus_files, until).join(versions, "file_id", "left_semi")
+        lines = self.file_lines.join(current, "file_id", "left_semi").select("file_id", "line_no", "line").distinct()
+        self.segments.add(update, versions, lines, _micros(until))
 
     def start(self, as_of: dt.datetime) -> None:
-        """Write the state as of ``as_of`` (skipped if a state exists)."""
-        if self.current() is not None:
-            return
-        c = corpus_src.read_corpus(self.corpus_files, self.file_lines, as_of)
-        self._write_generation(0, c.select("doc_id").distinct(), counts_of(c))
-        self._record(0, as_of)
+        """Take in the corpus as of ``as_of`` (skipped if the index exists)."""
+        if not self.generations():
+            self._take_in(0, self.corpus_files.where(F.col("modified_at") <= F.lit(as_of)), as_of)
 
     def apply(self, until: dt.datetime | None = None) -> None:
-        """Merge every version written after the last applied moment, up to ``until``."""
-        generation, applied = self.current()
-        if until is not None:
-            until = _utc(until)
-            if until <= applied:
-                return
+        """Take in every version written after the last applied moment, up to ``until``."""
+        update, applied = self.generations()[-1]
         changed = self.corpus_files.where(F.col("modified_at") > F.lit(applied))
-        if until is not None:
-            changed = changed.where(F.col("modified_at") <= F.lit(until))
-        affected = changed.select(corpus_src.base_name("path").alias("doc_id")).distinct()
-        now = corpus_src.read_corpus(self.corpus_files, self.file_lines, until, only=affected)
-        old_docs = self.spark.read.parquet(self._table(generation, "documents"))
-        old_counts = self.spark.read.parquet(self._table(generation, "counts"))
-        documents = old_docs.join(affected, "doc_id", "left_anti").unionByName(now.select("doc_id").distinct())
-        counts = old_counts.join(affected, "doc_id", "left_anti").unionByName(counts_of(now))
         if until is None:
             latest = changed.agg(F.max(F.unix_micros("modified_at"))).first()[0]
             until = _from_micros(latest) if latest is not None else applied
-        self._write_generation(generation + 1, documents, counts)
-        self._record(generation + 1, until)
+        until = _utc(until)
+        if until > applied:
+            self._take_in(update + 1, changed.where(F.col("modified_at") <= F.lit(until)), until)
 
     def index(self) -> DataFrame:
-        generation, _ = self.current()
-        return self.spark.read.parquet(self._table(generation, "index"))
+        return self.segments.index()
 
 
 def incremental_index_update(spark: SparkSession, tables_dir: str, start: dt.datetime = UPDATE_FROM) -> DataFrame:

@@ -91,3 +91,20 @@ def test_results_do_not_depend_on_partitioning(spark, odd_dir):
     a = weights.count_terms(c)
     b = weights.count_terms(c.repartition(3))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_merged_segments_give_the_same_index(spark, odd_dir, tmp_path):
+    from ranklex.operators.segments import FAN_IN, SegmentedIndex
+    from pyspark.sql import functions as F
+
+    cf, fl = load(spark, odd_dir, "corpus_files"), load(spark, odd_dir, "file_lines").distinct()
+    index = SegmentedIndex(spark, str(tmp_path / "segments"))
+    updates = FAN_IN + 1
+    part = lambda df, salt, i: df.where(F.pmod(F.xxhash64("file_id", F.lit(salt)), F.lit(updates)) == i)
+    for i in range(updates):
+        # Versions and lines of a file mostly come in different updates.
+        index.add(i, part(cf, 1, i), part(fl, 2, i))
+    index.add(updates - 1, part(cf, 1, updates - 1), part(fl, 2, updates - 1))
+    assert index.live() == [(0, FAN_IN - 1), (FAN_IN, FAN_IN)]
+    got, full = index.index().select("term", "doc_id", "tfidf"), cq.corpus_index(spark, odd_dir).select("term", "doc_id", "tfidf")
+    assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
