@@ -158,3 +158,24 @@ def test_separator_like_terms_survive_a_round_trip(spark, tmp_path):
     stored.write_term_scores(df, str(tmp_path / "t"), "tfidf")
     back = stored.read_term_scores(spark, str(tmp_path / "t"), "tfidf").collect()
     assert sorted(map(tuple, back)) == sorted(rows)
+
+
+def test_a_run_counts_once_it_is_finished(spark, tmp_path, monkeypatch):
+    corpus = spark.createDataFrame([("a.txt", "one two"), ("b.txt", "two")], "doc_id string, line string")
+    root = str(tmp_path / "runs")
+    assert jobs.latest_run(spark, root) is None
+    jobs.full_search_run(corpus, "two", root)
+    first = jobs.latest_run(spark, root)
+    assert sorted(f for f in os.listdir(first)) == ["counts", "hits", "rank", "tf", "tfidf"]
+
+    def stop(*_, **__):
+        raise RuntimeError("stopped before ranking")
+
+    with monkeypatch.context() as m:
+        m.setattr(jobs.ranking, "rank_all", stop)
+        with pytest.raises(RuntimeError):
+            jobs.full_search_run(corpus, "one", root)
+    assert jobs.latest_run(spark, root) == first
+    jobs.full_search_run(corpus, "one", root)
+    last = jobs.latest_run(spark, root)
+    assert last != first and [r.doc_id for r in stored.read_hits(spark, f"{last}/hits").collect()] == ["a.txt"]
