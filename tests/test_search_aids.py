@@ -2,6 +2,8 @@
 
 import random
 
+from ranklex.operators.collocations import word_collocations
+from ranklex.operators.completions import complete, completions, write_completions
 from ranklex.operators.phrases import phrase_occurrences, phrases_of
 from ranklex.operators.snippets import best_lines
 from ranklex.operators.spelling import nearest_words
@@ -75,3 +77,30 @@ def test_snippets_equal_looking_at_every_line(spark):
     assert {(r.query_id, r.doc_id): (-r.matched_terms, r.file_id, r.line_no) for r in got} == wanted
     texts = {(f, n): t for _, f, n, t in corpus}
     assert all(r.line == texts[r.file_id, r.line_no] for r in got)
+
+
+def test_completions_are_looked_up_by_what_was_typed(spark, tmp_path):
+    long = "the quill that wrote the very long book"
+    asked = ["Quill  race"] * 3 + ["quill race", "quill", "quill\tpen", "été 𠀀 竜", None, "  ", long, long.upper()]
+    asked += [f"quill {c}" for c in "abcdefghijkl"]
+    table = str(tmp_path / "completions")
+    write_completions(completions(spark.createDataFrame([(q,) for q in asked], "query string")), table)
+    typed = lambda text: [(r["rank"], r.completion, r.requests) for r in complete(spark, table, text).collect()]
+    assert typed("QUILL") == [(1, "quill race", 4), (2, "quill", 1)] + [(i + 3, f"quill {c}", 1) for i, c in enumerate("abcdefgh")]
+    assert typed("quill\tp") == [(1, "quill pen", 1)]
+    assert typed("été 𠀀") == typed("é") == [(1, "été 𠀀 竜", 1)]
+    assert typed(long[:25]) == [(1, long, 2)] and typed("the quill that wrote no") == []
+    assert typed("x") == []
+    longest = spark.read.parquet(table).selectExpr("max(length(prefix))").first()[0]
+    assert longest == 20
+
+
+def test_collocations_need_more_than_chance(spark):
+    draw = random.Random(7)
+    lines = [" ".join(draw.choices("abcdef", k=20)) for _ in range(200)]
+    lines += ["Quill race"] * 8 + ["quill, ink", "quill 7 ink", None, "", "quill"] * 5
+    found = word_collocations(spark.createDataFrame([(x,) for x in lines], "line string")).collect()
+    best = max(found, key=lambda r: r.score)
+    assert (best.first, best.second, best.pair_count, best.first_count, best.second_count) == ("quill", "race", 8, 8, 8)
+    # Other terms part two words, and words drawn at random seldom look bound.
+    assert not [r for r in found if "ink" in (r.first, r.second)] and len(found) <= 2
