@@ -89,3 +89,9 @@ def similarity(first: np.ndarray, second: np.ndarray, n: int) -> np.ndarray:
     common = np.bincount((both[1:][both[1:] == both[:-1]] >> np.uint64(52)).astype(np.int64), minlength=n)
     total = np.bincount((both >> np.uint64(52)).astype(np.int64), minlength=n)
     return common / np.maximum(total - common, 1)
+
+
+def parities(keys: np.ndarray, n_texts: int, bits: int) -> np.ndarray:
+    """For every text and each of ``bits`` cells, whether an odd number of the text's elements falls there."""
+    cells = (keys >> np.uint64(52)).astype(np.int64) * bits + (keys % np.uint64(bits)).astype(np.int64)
+    return (np.bincount(cells, minlength=n_texts * bits) % 2 == 1).reshape(n_texts, bits)
