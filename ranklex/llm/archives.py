@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import bisect
 import gzip
+import hashlib
 import json
 import re
 import uuid
@@ -58,18 +59,27 @@ def make_record(url: str | None, payload: bytes | None, size: int, record_id: st
 
 
 def read_record(data: bytes) -> dict:
-    """The fields of one WARC record; ``payload_bytes`` is the full payload's length, also for a revisit."""
+    """The fields of one WARC record; ``payload_bytes`` is the full payload's length, also for a revisit.
+
+    Length and digest of a response are those of the payload read; a payload that
+    differs from what its headers say raises an error.  A revisit has only its headers.
+    """
     head, _, rest = data.partition(b"\r\n\r\n")
     headers = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     body = rest[: int(headers["Content-Length"])]
     http, _, payload = body.partition(b"\r\n\r\n")
+    size, digest = int(re.search(rb"Content-Length: (\d+)", http)[1]), headers["WARC-Payload-Digest"].removeprefix("sha256:")
+    if headers["WARC-Type"] == "response":
+        read = len(payload), hashlib.sha256(payload).hexdigest()
+        if read != (size, digest):
+            raise ValueError(f"damaged payload in record {headers['WARC-Record-ID']}: {read} read, {(size, digest)} in its headers")
     name = lambda field: headers[field].removeprefix("<urn:capture:").removesuffix(">") if field in headers else None
     return {
         "id": name("WARC-Record-ID"),
         "url": headers.get("WARC-Target-URI"),
         "payload": payload if headers["WARC-Type"] == "response" else None,
-        "payload_bytes": int(re.search(rb"Content-Length: (\d+)", http)[1]),
-        "payload_digest": headers["WARC-Payload-Digest"].removeprefix("sha256:"),
+        "payload_bytes": size,
+        "payload_digest": digest,
         "record_type": headers["WARC-Type"],
         "refers_to": name("WARC-Refers-To"),
     }

@@ -1,6 +1,8 @@
 import hashlib
 
-from ranklex.llm.archives import find_captures, read_archives, url_key, write_archives
+import pytest
+
+from ranklex.llm.archives import find_captures, make_record, read_archives, read_record, url_key, write_archives
 
 LONG = "<p>" + "é" * 120
 
@@ -44,3 +46,14 @@ def test_lookup_finds_all_captures_of_a_url(spark):
 def test_keys_put_the_top_domain_first():
     assert url_key("HTTP://www.Example.com:80/a?b") == "com,example,www:80)/a?b"
     assert url_key(None) == url_key("") == ""
+
+
+def test_damaged_payloads_are_reported():
+    payload = LONG.encode()
+    digest = hashlib.sha256(payload).hexdigest()
+    record = make_record("http://a.example", payload, len(payload), "1", None, digest, "2025-01-01T00:00:00Z")
+    assert read_record(record)["payload"] == payload
+    with pytest.raises(ValueError, match="damaged payload"):
+        read_record(record.replace(b"<p>", b"<q>"))
+    revisit = read_record(make_record("http://a.example", None, len(payload), "2", "1", digest, "2025-01-01T00:00:00Z"))
+    assert (revisit["payload_bytes"], revisit["payload_digest"], revisit["refers_to"]) == (len(payload), digest, "1")
