@@ -26,10 +26,14 @@ def attribute_clicks(pages: DataFrame, clicks: DataFrame) -> DataFrame:
     clicked_at); both may hold copies.  A failed page, without docs, holds no document.
     """
     shown = pages.select("request_id", "shown_at", "docs", F.lit(True).alias("_shown")).distinct()
-    joined = clicks.select("click_id", "request_id", "doc_name", "clicked_at").distinct().join(shown, "request_id", "left")
+    return click_outcomes(clicks.select("click_id", "request_id", "doc_name", "clicked_at").distinct().join(shown, "request_id", "left"))
+
+
+def click_outcomes(joined: DataFrame) -> DataFrame:
+    """What became of each click, from rows that hold it with its request's page (``_shown`` if there is one)."""
     place = F.coalesce(F.array_position("docs", F.col("doc_name")), F.lit(0))
     wait = F.unix_micros("clicked_at") - F.unix_micros("shown_at")
-    reason = F.when(F.col("_shown").isNull(), NO_PAGE).when(place == 0, NOT_ON_PAGE).when(F.abs(wait) > MOST_WAIT_MICROS, TOO_FAR_APART)
+    reason = F.when(~F.coalesce("_shown", F.lit(False)), NO_PAGE).when(place == 0, NOT_ON_PAGE).when(F.abs(wait) > MOST_WAIT_MICROS, TOO_FAR_APART)
     found = joined.select("click_id", "request_id", "doc_name", place.alias("_place"), (wait / 1e6).alias("_wait"), reason.alias("reason"))
     kept = lambda c: F.when(F.col("reason").isNull(), F.col(c))
     return found.select("click_id", "request_id", "doc_name", kept("_place").alias("position"), kept("_wait").alias("wait_seconds"), "reason")

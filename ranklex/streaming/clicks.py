@@ -1,62 +1,22 @@
 """Joining the stream of clicks with the stream of result pages, in any order and however late.
 
-The state of a request is its page, once that has come, and until then the clicks
-that wait for it.  A click that waits is reported as set aside; when its page
-comes it is reported again, and its latest report counts.  So every click that has
-arrived has exactly one outcome at any time.
+The state of a request is its page, once that has come, and its clicks, kept as a
+running aggregate.  Whenever a request changes, the outcomes of its clicks are
+reported again, and a click's latest report counts: one that waits for its page is
+set aside until then.  So every click that has arrived has exactly one outcome at
+any time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ranklex.operators.clicks import MOST_WAIT_MICROS, NO_PAGE, NOT_ON_PAGE, TOO_FAR_APART
+from ranklex.operators.clicks import click_outcomes
 from ranklex.streaming.jobs import run_until_drained
 from ranklex.streaming.tables import latest_per_key, read_all, use_scalable_state, write_batch
 
 OUTCOMES = "click_id long, request_id long, doc_name string, position long, wait_seconds double, reason string"
-REQUEST = "shown_at long, docs array<string>, click_ids array<long>, doc_names array<string>, clicked_at array<long>"
-
-
-def _outcome(click: tuple, shown_at: int | None, docs: list) -> tuple:
-    """(click_id, doc_name, position, wait_seconds, reason) of one click."""
-    click_id, name, at = click
-    if shown_at is None:
-        return click_id, name, None, None, NO_PAGE
-    if name not in docs:
-        return click_id, name, None, None, NOT_ON_PAGE
-    if abs(at - shown_at) > MOST_WAIT_MICROS:
-        return click_id, name, None, None, TOO_FAR_APART
-    return click_id, name, docs.index(name) + 1, (at - shown_at) / 1e6, None
-
-
-def _attribute(key: tuple, events: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take in a request's page and clicks; report the new clicks, and the waiting ones once the page is there."""
-    shown_at, docs, *held = state.get if state.exists else (None, [], [], [], [])
-    waiting = set(zip(*held))
-    new = set()
-    for batch in events:
-        for e in batch.itertuples(index=False):
-            if e.is_page:
-                shown_at, docs = int(e.at), [] if e.docs is None else list(e.docs)
-            else:
-                new.add((int(e.click_id), e.doc_name, int(e.at)))
-    if shown_at is None:
-        reported, waiting = new - waiting, waiting | new
-    else:
-        reported, waiting = new | waiting, set()
-    held = [list(column) for column in zip(*waiting)] or [[], [], []]
-    state.update((shown_at, list(docs), *held))
-    if not reported:
-        return
-    rows = pd.DataFrame([_outcome(c, shown_at, docs) for c in reported], columns=["click_id", "doc_name", "position", "wait_seconds", "reason"])
-    rows.insert(1, "request_id", key[0])
-    yield rows.astype({"click_id": "int64", "request_id": "int64", "position": "Int64", "wait_seconds": "float64"})
 
 
 def attribute_click_stream(pages: DataFrame, clicks: DataFrame, checkpoint: str, out: str) -> None:
@@ -66,12 +26,16 @@ def attribute_click_stream(pages: DataFrame, clicks: DataFrame, checkpoint: str,
     the job continues where it stopped.
     """
     use_scalable_state(pages.sparkSession)
-    no_name, no_docs = F.lit(None).cast("string").alias("doc_name"), F.lit(None).cast("array<string>").alias("docs")
-    shown = pages.select("request_id", F.lit(True).alias("is_page"), F.unix_micros("shown_at").alias("at"), F.lit(0).cast("long").alias("click_id"), no_name, "docs")
-    chosen = clicks.select("request_id", F.lit(False).alias("is_page"), F.unix_micros("clicked_at").alias("at"), "click_id", "doc_name", no_docs)
-    events = shown.unionByName(chosen).groupBy("request_id")
-    outcomes = events.applyInPandasWithState(_attribute, OUTCOMES, REQUEST, "update", GroupStateTimeout.NoTimeout)
-    writer = outcomes.writeStream.outputMode("update").foreachBatch(lambda df, batch_id: write_batch(df, out, batch_id))
+    page, click = "struct<shown_at: timestamp, docs: array<string>>", "struct<click_id: bigint, doc_name: string, clicked_at: timestamp>"
+    shown = pages.select("request_id", F.struct("shown_at", "docs").cast(page).alias("page"), F.lit(None).cast(click).alias("click"))
+    chosen = clicks.select("request_id", F.lit(None).cast(page).alias("page"), F.struct("click_id", "doc_name", "clicked_at").cast(click).alias("click"))
+    requests = shown.unionByName(chosen).groupBy("request_id").agg(F.max("page").alias("page"), F.collect_set("click").alias("clicks"))
+
+    def report(changed: DataFrame, batch_id: int) -> None:
+        joined = changed.select("request_id", "page.*", F.col("page").isNotNull().alias("_shown"), F.inline("clicks"))
+        write_batch(click_outcomes(joined), out, batch_id)
+
+    writer = requests.writeStream.outputMode("update").foreachBatch(report)
     run_until_drained(writer, checkpoint)
 
 
