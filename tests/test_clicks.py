@@ -85,13 +85,12 @@ def test_related_queries_equal_comparing_all(spark):
     assert {(r.query, r["rank"]): r.related for r in got.collect()} == wanted
 
 
-def test_streamed_requests_are_not_handed_to_python_one_by_one(spark, odd_dir, tmp_path, monkeypatch):
+def test_streamed_requests_are_not_handed_to_python_one_by_one(spark, odd_dir, tmp_path):
     from ranklex.plans.streaming_queries import stream
     from ranklex.streaming import clicks as click_stream
 
-    plans, write = [], click_stream.write_batch
-    monkeypatch.setattr(click_stream, "write_batch", lambda df, *to: plans.append(df._jdf.queryExecution().toString()) or write(df, *to))
     pages, chosen = (stream(spark, odd_dir, name) for name in ("result_pages", "result_clicks"))
     click_stream.attribute_click_stream(pages, chosen, str(tmp_path / "checkpoint"), str(tmp_path / "out"))
     assert click_stream.read_click_outcomes(spark, str(tmp_path / "out")).count() > 0
-    assert plans and not any("WithState" in plan for plan in plans)
+    state = spark.read.format("state-metadata").load(str(tmp_path / "checkpoint"))
+    assert {r.operatorName for r in state.collect()} == {"stateStoreSave"}
