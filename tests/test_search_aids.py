@@ -2,6 +2,9 @@
 
 import random
 
+import pytest
+
+from ranklex.operators import snippets
 from ranklex.operators.collocations import word_collocations
 from ranklex.operators.completions import complete, completions, write_completions
 from ranklex.operators.phrases import phrase_occurrences, phrases_of
@@ -79,6 +82,19 @@ def test_snippets_equal_looking_at_every_line(spark):
     assert all(r.line == texts[r.file_id, r.line_no] for r in got)
 
 
+@pytest.mark.parametrize("lines, hits_at_once", [(65_536, 500_000), (40, 25)])
+def test_places_are_the_same_however_documents_are_dealt(spark, monkeypatch, lines, hits_at_once):
+    monkeypatch.setattr(snippets, "LINES_AT_ONCE", lines)
+    monkeypatch.setattr(snippets, "HITS_AT_ONCE", hits_at_once)
+    corpus = [("d", 1 + i // 150, i % 150, "a b" if i == 170 else "b c" if i in (20, 90) else "a") for i in range(300)]
+    asked = [(q, t) for q in range(60) for t in (("a", "b"), ("c", "none"), ("none", "a"))[q % 3]]
+    hits = spark.createDataFrame([(q, "d", q + 7) for q in range(60)], "query_id long, doc_id string, position long")
+    found = snippets.best_places(hits, spark.createDataFrame(asked, "query_id long, term string"), spark.createDataFrame(corpus, LINES)).collect()
+    # File, line and terms held; equal lines go to the first.
+    wanted = [(2, 20, 2), (1, 20, 1), (1, 0, 1)]
+    assert {(r.query_id, r.position, r.file_id, r.line_no, r.matched_terms) for r in found} == {(q, q + 7, *wanted[q % 3]) for q in range(60)}
+
+
 def test_completions_are_looked_up_by_what_was_typed(spark, tmp_path):
     long = "the quill that wrote the very long book"
     asked = ["Quill  race"] * 3 + ["quill race", "quill", "quill\tpen", "été 𠀀 竜", None, "  ", long, long.upper()]
