@@ -21,6 +21,9 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Neighbouring lines of a file that stay together when the corpus is shuffled.
+LINES_TOGETHER = 1_000
+
 
 def base_name(path: str | Column) -> Column:
     """Text after the last ``/`` of a path (the whole path if it has none)."""
@@ -93,14 +96,16 @@ def read_corpus(corpus_files: DataFrame, file_lines: DataFrame, as_of=None, only
     Lines of stale, deleted and hidden files leave at the join, before
     anything is deduplicated.  Repeated deliveries are identical rows, so a
     plain ``distinct`` removes them: it plans as a hash aggregate without
-    sorting or string buffers.
+    sorting or string buffers.  Neighbouring lines go to the same task, so that
+    terms counted next are added up per document before they are shuffled; a
+    huge file still spreads over all tasks.
     """
     files = current_files(corpus_files, as_of).select("file_id", "doc_id")
     if only is not None:
         files = files.join(only, "doc_id", "left_semi")
-    lines = (
-        file_lines.join(files, "file_id").select("doc_id", "file_id", "line_no", "line").distinct()
-    )
+    together = F.floor(F.col("line_no") / LINES_TOGETHER).alias("_together")
+    lines = file_lines.join(files, "file_id").select("doc_id", "file_id", "line_no", "line", together)
+    lines = lines.repartition("file_id", "_together").distinct().drop("_together")
     empty = files.join(
         file_lines.select("file_id").distinct(), "file_id", "left_anti"
     ).select(

@@ -85,3 +85,17 @@ def test_corpus_lines_of_stale_files_leave_before_deduplication(spark):
     assert plan.index("Aggregate [doc_id") < plan.index("Join Inner")
     only = spark.createDataFrame([("b",)], "doc_id string")
     assert [r["doc_id"] for r in read_corpus(files, lines, only=only).collect()] == ["b"]
+
+
+def test_neighbouring_lines_stay_together(spark):
+    files = spark.sql("select 1L as file_id, 'in/a.txt' as path, 1L as version, timestamp'2025-01-01' as modified_at, false as deleted")
+    lines = spark.range(3000).selectExpr("1L as file_id", "id as line_no", "concat('line ', id) as line").repartition(8)
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        placed = read_corpus(files, lines.union(lines)).selectExpr("line_no", "spark_partition_id() as task").collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert len(placed) == 3000
+    assert len({(r.line_no // 1000, r.task) for r in placed}) == 3
