@@ -18,10 +18,12 @@ from ranklex.operators.segments import SegmentedIndex
 from ranklex.plans.corpus_queries import CORPUS_INDEX_CTES, corpus, corpus_index, counts_of, index_of, n_docs
 from ranklex.sources import corpus as corpus_src
 from ranklex.sources.tables import load
-from ranklex.sources.workspace import checkpoint, work_dir
+from ranklex.sources.workspace import stored_table, work_dir
 
 AS_OF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 UPDATE_FROM = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
+#: Text whose terms one task counts, in characters, but for a single larger document.
+CHARACTERS_PER_TASK = 16_000_000
 
 
 def index_as_of(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
@@ -120,10 +122,10 @@ def table_index(table: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(term, id, tfidf) of a table whose rows are (parts of) documents.
 
     All rows of one id form its document; NULL or blank text adds no terms
-    but the id still counts toward N.  The counts are materialized once for
+    but the id still counts toward N.  The counts are stored once for
     the document frequencies and the weights.
     """
-    counts = checkpoint(weights.count_terms(table, id_col, text_col))
+    counts = stored_table(weights.count_terms(table, id_col, text_col), "term_counts")
     return weights.weigh(counts, weights.n_docs_column(table, id_col), id_col).select("term", id_col, "tfidf")
 
 
@@ -131,10 +133,13 @@ def table_corpus_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Index of the ``documents`` table: one document per doc_id.
 
     Texts are dealt out by id before they are tokenized; the counts are then
-    complete in their task and need no shuffle of their own.
+    complete in their task and need no shuffle of their own.  The number of tasks
+    follows the length of the texts, so that the terms that one holds stay bounded.
     """
-    docs = load(spark, tables_dir, "documents").select("doc_id", "text").repartition("doc_id")
-    return table_index(docs, "doc_id", "text")
+    docs = load(spark, tables_dir, "documents").select("doc_id", "text")
+    characters = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, -(-characters // CHARACTERS_PER_TASK))
+    return table_index(docs.repartition(tasks, "doc_id"), "doc_id", "text")
 
 
 def conversation_corpus_index(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 
 from ranklex.operators import index_store, ranking, retrieval
 from ranklex.plans import corpus_queries as cq
+from ranklex.plans import history_queries as hq
 from ranklex.plans import request_queries as rq
 from ranklex.plans import search_queries as sq
 
@@ -54,3 +55,10 @@ def test_full_ranking_uses_no_single_partition_window(spark):
     ranked = ranking.rank_all(df)
     plan = executed(ranked)
     assert "SinglePartition" not in plan.split("BroadcastExchange")[0]
+
+
+def test_more_text_is_counted_by_more_tasks(spark, tmp_path, monkeypatch):
+    spark.range(1000).selectExpr("id AS doc_id", "'two words' AS text").write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(hq, "CHARACTERS_PER_TASK", 90)
+    monkeypatch.setattr(hq, "table_index", lambda table, id_col, text_col: table)
+    assert hq.table_corpus_index(spark, str(tmp_path)).rdd.getNumPartitions() == 100
